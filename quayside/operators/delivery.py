@@ -138,6 +138,13 @@ def drop_redeliveries(messages: DataFrame) -> DataFrame:
 
     Never keyed by body: equal bodies can be different messages.
     """
-    keyed = messages.where(F.col("message_id").isNotNull()).dropDuplicates(
-        ["broker", "vhost", "queue", "exchange", "message_id"])
+    keys = ["broker", "vhost", "queue", "exchange", "message_id"]
+    rest = [c for c in messages.columns if c not in keys]
+    rows = messages.where(F.col("message_id").isNotNull())
+    if rows.isStreaming:
+        keyed = rows.dropDuplicates(keys)
+    else:
+        # Batch: keep the earliest delivery of each key (by ts, then delivery_id), so reruns agree.
+        first = F.min_by(F.struct(*rest), F.struct("ts", "delivery_id")).alias("kept")
+        keyed = rows.groupBy(*keys).agg(first).select(*keys, "kept.*").select(*messages.columns)
     return keyed.unionByName(messages.where(F.col("message_id").isNull()))
