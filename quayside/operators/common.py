@@ -55,7 +55,19 @@ def deliveries(messages: DataFrame, *columns: str, queued: bool = True) -> DataF
     """
     cols = ["delivery_id", *[c for c in columns if c != "delivery_id"]]
     rows = messages.where(F.col("queue").isNotNull()) if queued else messages
-    return rows.select(*cols).dropDuplicates(["delivery_id"])
+    # Copies of a delivery are identical rows, so a distinct over the selected
+    # columns keeps one per delivery_id -- as a hash aggregate on grouping keys
+    # only, with no per-group string buffers that would force a sort-based one.
+    return rows.select(*cols).distinct()
+
+
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Hint adaptive execution to rebalance ``df`` by ``cols`` before a partitioned write.
+
+    Small groups are coalesced into few files and a group holding a large share
+    of the rows is split over several tasks instead of landing in one.
+    """
+    return df.hint("rebalance", *cols)
 
 
 def body_bytes() -> Column:

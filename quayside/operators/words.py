@@ -87,10 +87,15 @@ def heavy_words(messages: DataFrame, share: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of all word occurrences, with their counts.
 
     Counts are aggregated map-side; the total is a scalar subquery evaluated
-    once, so no global sort or single-partition window is needed. The reported
+    once over the checkpointed counts, so no global sort or single-partition
+    window is needed and the texts are read once. The reported
     count is exact, which satisfies any one-sided error bound.
     """
     counts = word_count(messages)
+    if not counts.isStreaming:
+        # Materialise the counts once in the shared checkpoint folder: the total
+        # and the filter both read them instead of re-reading every text.
+        counts = counts.checkpoint()
     total = counts.agg(F.sum("n"))
     return (counts.where(F.col("n") >= total.scalar() * F.lit(share))
             .select("word", F.col("n").alias("n_est")))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from quayside.functions.text import encode_text
 from quayside.functions.time import hour_start
+from quayside.operators.common import rebalanced
 from quayside.operators.routing import route_while_bound
 from quayside.operators.words import word_count
 from quayside.schema import MESSAGE_COLUMNS, MESSAGE_PARTITIONS, MESSAGES
@@ -53,7 +54,7 @@ def outbox_messages(outbox: DataFrame, batch_id: int = 0) -> DataFrame:
 def publish_stream(spark: SparkSession, outbox_stream: DataFrame, table: str, checkpoint: str):
     """Publish an outbox stream into a message table folder, one replay-safe folder per micro-batch."""
     def write(df, bid):
-        write_batch(outbox_messages(df, bid), table, bid, MESSAGE_PARTITIONS)
+        write_batch(rebalanced(outbox_messages(df, bid), *MESSAGE_PARTITIONS), table, bid, MESSAGE_PARTITIONS)
     return finish(run_foreach_batch(outbox_stream, write, checkpoint))
 
 
@@ -73,8 +74,8 @@ def publish_outbox(spark: SparkSession, root: str) -> DataFrame:
 
 def route_to_table(messages: DataFrame, bindings: DataFrame, table: str) -> None:
     """Write one copy of each exchange-level row per queue bound at its arrival, partitioned per queue."""
-    (route_while_bound(messages, bindings).select(*MESSAGE_COLUMNS)
-     .write.mode("overwrite").partitionBy(*MESSAGE_PARTITIONS).parquet(table))
+    routed = rebalanced(route_while_bound(messages, bindings).select(*MESSAGE_COLUMNS), *MESSAGE_PARTITIONS)
+    routed.write.mode("overwrite").partitionBy(*MESSAGE_PARTITIONS).parquet(table)
 
 
 def route_published_messages(spark: SparkSession, root: str) -> DataFrame:
