@@ -45,8 +45,18 @@ def _sink_and_read(spark: SparkSession, stream: DataFrame, work: str, partition_
 # --- landing -----------------------------------------------------------------
 
 def land(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
-         max_records_per_file: int | None = None) -> None:
-    """Append a message stream, checkpointed, to a table partitioned by broker, vhost and queue."""
+         max_records_per_file: int | None = None, spread: int = 1) -> None:
+    """Append a message stream, checkpointed, to a table partitioned by broker, vhost and queue.
+
+    Rows are hash-partitioned by (broker, vhost, queue, salt) before writing,
+    with ``salt`` one of ``spread`` values derived from delivery_id: each queue
+    is written by at most ``spread`` tasks per micro-batch, so a micro-batch
+    makes a few files per queue instead of one per queue and input task, and a
+    queue holding a large share of the traffic is split over ``spread`` writers.
+    Raise ``spread`` where one queue dominates a micro-batch.
+    """
+    salt = F.pmod(F.xxhash64("delivery_id"), F.lit(max(1, int(spread))))
+    stream = stream.repartition(*[F.col(c) for c in MESSAGE_PARTITIONS], salt)
     writer = (stream.select(*MESSAGE_COLUMNS).writeStream.format("parquet").outputMode("append")
               .option("path", table).option("checkpointLocation", checkpoint)
               .partitionBy(*MESSAGE_PARTITIONS).trigger(availableNow=True))
@@ -59,10 +69,10 @@ def read_landed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(MESSAGES).parquet(table).select(*MESSAGE_COLUMNS)
 
 
-def land_message_stream(spark: SparkSession, root: str) -> DataFrame:
+def land_message_stream(spark: SparkSession, root: str, spread: int = 4) -> DataFrame:
     """Land every message row, byte for byte, in a partitioned, checkpointed table and read it back."""
     work = fresh_work_dir(spark, "land")
-    land(spark, _messages_stream(spark, root), f"{work}/table", f"{work}/checkpoint")
+    land(spark, _messages_stream(spark, root), f"{work}/table", f"{work}/checkpoint", spread=spread)
     return read_landed(spark, f"{work}/table")
 
 
