@@ -141,3 +141,7 @@ def redact_receiver_log(spark: SparkSession, root: str) -> DataFrame:
     out = f"{fresh_work_dir(spark, 'redacted_log')}/log"
     R.redact_receiver_log(_t(spark, root, "receiver_log")).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def inflight_peak_per_consumer(spark: SparkSession, root: str) -> DataFrame:
+    return A.inflight_peak_per_consumer(_t(spark, root, "messages"), _t(spark, root, "acks"))

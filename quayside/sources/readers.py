@@ -128,18 +128,28 @@ def by_options(options, since=None) -> Source:
     return _pick(broker, vhost, get("queue.name"), get("exchange.name"), get("prefetch.count"), since)
 
 
-def read_source(messages: DataFrame, source: Source, decoder: str = "binary") -> DataFrame:
+def read_source(messages: DataFrame, source: Source, decoder: str = "binary",
+                on_error: str = "quarantine") -> DataFrame:
     """Rows of ``source`` as ``delivery_id, seq, ts, value`` with the body decoded by ``decoder``.
 
     ``binary`` keeps the body bytes; ``text`` decodes UTF-8 with replacement;
-    ``int`` yields 32-bit integers and keeps only decodable rows (see
-    :func:`split_decoded` for the quarantine side).
+    ``int`` yields 32-bit integers. With ``on_error="quarantine"`` undecodable
+    rows are left out (see :func:`split_decoded` for the quarantine side); with
+    ``on_error="fail"`` the first undecodable body fails the query once, with
+    its delivery id and reason, instead of looping on it.
     """
     rows = source.select(messages)
     if decoder == "binary":
         return rows.select("delivery_id", "seq", "ts", F.col("body").alias("value"))
     if decoder == "text":
         return rows.select("delivery_id", "seq", "ts", decode_text("body").alias("value"))
+    if decoder == "int" and on_error == "fail":
+        checked = with_int_decoding(rows)
+        failure = F.raise_error(F.concat(F.lit("undecodable body in delivery "),
+                                         F.col("delivery_id").cast("string"), F.lit(": "), F.col("error")))
+        return checked.select("delivery_id", "seq", "ts",
+                              F.when(F.col("error").isNull(), F.col("value"))
+                              .otherwise(failure.cast("int")).alias("value"))
     if decoder == "int":
         good, _ = split_decoded(rows)
         return good.select("delivery_id", "seq", "ts", "value")

@@ -103,3 +103,15 @@ def test_password_never_in_resolved_output(spark):
     r = _resolve(spark, [(P + "broker.uri", "amqp://u:hunter2@mq1/v"), (P + "password", "hunter2"),
                          (P + "queue.name", "q")])
     assert "hunter2" not in repr(r)
+
+
+def test_fail_mode_raises_on_the_first_undecodable_body(spark):
+    from tests.builders import messages_df
+    from quayside.sources.readers import Source, read_source
+    good = messages_df(spark, [{"body": "12"}, {"body": "-3"}])
+    src = Source("localhost:5672", "/", "queue", "testQ")
+    assert [r["value"] for r in read_source(good, src, "int", on_error="fail").collect()] == [12, -3]
+    bad = messages_df(spark, [{"body": "12"}, {"body": "1.5"}])
+    with pytest.raises(Exception, match="undecodable body"):
+        read_source(bad, src, "int", on_error="fail").collect()
+    assert [r["value"] for r in read_source(bad, src, "int").collect()] == [12]
