@@ -113,9 +113,18 @@ def merge_increment(spark: SparkSession, table: str, increment: DataFrame, commi
     commit, so merging the same increment again adds nothing.
     """
     fresh = increment.select(*MESSAGE_COLUMNS).dropDuplicates(["delivery_id"])
+    bounds = increment.agg(F.min("delivery_id"), F.max("delivery_id")).head()
+    if bounds[0] is None:
+        return 0
     try:
-        existing = (spark.read.schema(T.StructType(MESSAGES.fields + [T.StructField("commit", T.StringType())])).parquet(table)
-                    .where(F.col("commit") != F.lit(commit)).select("delivery_id"))
+        # Landing ids grow with time, so the id range of an increment overlaps
+        # few files of the table: the range filter reaches the Parquet scan and
+        # row-group statistics skip the rest.
+        existing = (spark.read.schema(T.StructType(MESSAGES.fields + [T.StructField("commit", T.StringType())]))
+                    .parquet(table)
+                    .where((F.col("commit") != F.lit(commit)) &
+                           F.col("delivery_id").between(int(bounds[0]), int(bounds[1])))
+                    .select("delivery_id"))
         fresh = fresh.join(existing, "delivery_id", "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
