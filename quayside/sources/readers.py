@@ -167,3 +167,36 @@ def split_decoded(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Good rows and quarantined rows (with their body and reason). Together they equal the input."""
     decoded = with_int_decoding(rows)
     return decoded.where(~F.col("quarantined")), decoded.where(F.col("quarantined"))
+
+
+def _open(spark, root: str, streaming: bool, **limits) -> DataFrame:
+    from quayside.sources.tables import read_table, stream_table
+    return stream_table(spark, root, "messages", **limits) if streaming else read_table(spark, root, "messages")
+
+
+def _limits(source: Source) -> dict:
+    # A prefetch count bounds what is in flight; on a table source it paces
+    # intake to one file per trigger, which never changes the rows.
+    return {"max_files_per_trigger": 1} if source.prefetch else {}
+
+
+def read_host(spark, root: str, host: str, port, queue: str | None = None, exchange: str | None = None,
+              user: str | None = None, password: str | None = None, prefetch=0, since=None,
+              decoder: str = "text", streaming: bool = True, on_error: str = "quarantine") -> DataFrame:
+    """A queue or exchange subscription named by host and port, decoded by ``decoder``."""
+    src = by_host(host, port, queue, exchange, user, password, prefetch, since)
+    return read_source(_open(spark, root, streaming, **(_limits(src) if streaming else {})), src, decoder, on_error)
+
+
+def read_uri(spark, root: str, uri: str, queue: str | None = None, exchange: str | None = None, prefetch=0,
+             since=None, decoder: str = "text", streaming: bool = True, on_error: str = "quarantine") -> DataFrame:
+    """A queue or exchange subscription named by a broker URI, decoded by ``decoder``."""
+    src = by_uri(uri, queue, exchange, prefetch, since)
+    return read_source(_open(spark, root, streaming, **(_limits(src) if streaming else {})), src, decoder, on_error)
+
+
+def read_conf(spark, root: str, options, since=None, decoder: str = "text", streaming: bool = True,
+              on_error: str = "quarantine") -> DataFrame:
+    """A queue or exchange subscription named by an option map, decoded by ``decoder``."""
+    src = by_options(options, since)
+    return read_source(_open(spark, root, streaming, **(_limits(src) if streaming else {})), src, decoder, on_error)

@@ -70,3 +70,35 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     if err is not None:
         raise err
     return query
+
+
+# Storage levels a stream definition may request. The serialized variants map
+# to their plain names: PySpark's levels are always stored serialized.
+_LEVEL_ALIASES = {"MEMORY_ONLY_SER": "MEMORY_ONLY", "MEMORY_ONLY_SER_2": "MEMORY_ONLY_2",
+                  "MEMORY_AND_DISK_SER": "MEMORY_AND_DISK", "MEMORY_AND_DISK_SER_2": "MEMORY_AND_DISK_2"}
+DEFAULT_STORAGE_LEVEL = "MEMORY_AND_DISK_2"
+
+
+def storage_level(name: str | None):
+    """The StorageLevel for a requested name (case and surrounding spaces ignored).
+
+    NULL, empty or unknown names give the default, MEMORY_AND_DISK_2.
+    """
+    import logging
+
+    from pyspark import StorageLevel
+    key = (name or "").strip().upper()
+    key = _LEVEL_ALIASES.get(key, key)
+    level = getattr(StorageLevel, key, None) if key else None
+    if not isinstance(level, StorageLevel):
+        if key:
+            logging.getLogger(__name__).warning("unknown storage level; using %s", DEFAULT_STORAGE_LEVEL)
+        level = getattr(StorageLevel, DEFAULT_STORAGE_LEVEL)
+    return level
+
+
+def start_console_preview(stream: DataFrame, rows: int = 10, processing_time: str = "1 second") -> StreamingQuery:
+    """Print the first ``rows`` rows of every micro-batch of ``stream`` (a preview, not an output)."""
+    return (stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
+            .outputMode("append")
+            .trigger(processingTime=processing_time).start())

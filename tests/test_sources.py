@@ -115,3 +115,29 @@ def test_fail_mode_raises_on_the_first_undecodable_body(spark):
     with pytest.raises(Exception, match="undecodable body"):
         read_source(bad, src, "int", on_error="fail").collect()
     assert [r["value"] for r in read_source(bad, src, "int").collect()] == [12]
+
+
+def test_readers_give_the_same_rows_batch_and_stream(spark, sf001):
+    from quayside.sources.readers import read_conf, read_host, read_uri
+    from quayside.session import fresh_work_dir
+    from tests.conftest import rows_of_spark
+    batch = read_host(spark, sf001, "mq1.north.example", 5672, "tracker-order.q5", streaming=False)
+    via_uri = read_uri(spark, sf001, "amqp://mq1.north.example:5672/%2F", "tracker-order.q5", streaming=False)
+    via_conf = read_conf(spark, sf001, {P + "broker.host": "mq1.north.example", P + "queue.name": "tracker-order.q5"},
+                         streaming=False)
+    assert rows_of_spark(batch) == rows_of_spark(via_uri) == rows_of_spark(via_conf)
+    stream = read_host(spark, sf001, "mq1.north.example", 5672, "tracker-order.q5", prefetch=1)
+    out = fresh_work_dir(spark, "test_readers")
+    q = (stream.writeStream.format("parquet").option("path", f"{out}/o").option("checkpointLocation", f"{out}/c")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert rows_of_spark(spark.read.parquet(f"{out}/o").select(*batch.columns)) == rows_of_spark(batch)
+
+
+@pytest.mark.parametrize("name,expected", [("MEMORY_AND_DISK_SER_2", "MEMORY_AND_DISK_2"),
+                                           ("memory_only", "MEMORY_ONLY"), (" DISK_ONLY_3 ", "DISK_ONLY_3"),
+                                           (None, "MEMORY_AND_DISK_2"), ("FAST", "MEMORY_AND_DISK_2")])
+def test_storage_levels(name, expected):
+    from pyspark import StorageLevel
+    from quayside.streaming.runner import storage_level
+    assert storage_level(name) == getattr(StorageLevel, expected)
