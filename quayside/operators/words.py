@@ -72,15 +72,19 @@ def top_words(messages: DataFrame, by: list[str], k: int = 10) -> DataFrame:
             .select(*by, F.col("rank").cast("int"), "word", "n"))
 
 
-def approx_distinct_words(messages: DataFrame, by: list[str], rsd: float = 0.01) -> DataFrame:
-    """Exact word occurrences and a HyperLogLog++ estimate of distinct words per group.
-
-    Memory per group is fixed by ``rsd`` (about 16 KB at 1%), independent of the
-    vocabulary size.
+def approx_distinct_words(messages: DataFrame, by: list[str], lg_config_k: int = 14) -> DataFrame:
+    """Exact word occurrences and an HLL sketch estimate of distinct words per group.
+
+    Each group keeps one DataSketches HLL sketch of at most ``2**lg_config_k``
+    4-bit registers (8 KB at the default), whatever its vocabulary; the sketch
+    keeps small sets as an exact list of hash coupons, so small groups come out
+    exact, and large ones within about 1%. Sketches skip empty strings, so each
+    word is tagged with a one-character prefix: the empty word still counts.
     """
+    tagged = F.concat(F.lit("w"), F.col("word"))
     return (words(messages, *by).groupBy(*by)
             .agg(F.count(F.lit(1)).alias("words"),
-                 F.approx_count_distinct("word", rsd).alias("distinct_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_config_k)).alias("distinct_est")))
 
 
 def heavy_words(messages: DataFrame, share: float = 0.001) -> DataFrame:
