@@ -14,7 +14,6 @@ from quayside.operators.words import word_count
 from quayside.schema import MESSAGE_COLUMNS, MESSAGE_PARTITIONS, MESSAGES
 from quayside.session import fresh_work_dir
 from quayside.sources.tables import read_table, stream_folder, stream_table
-from quayside.streaming import batches as B
 from quayside.streaming.runner import finish, read_batches, run_foreach_batch, write_batch
 
 PUBLISHER = ["broker", "vhost", "exchange"]

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quayside.functions.text import decode_int, decode_text, encode_text, split_single_space, split_space_runs
 
