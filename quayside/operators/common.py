@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded_by: DataFrame | None = None,
+                       factor: int = 1) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    When ``df`` is derived from a table with at most ``factor`` output rows per
+    input row, pass that table as ``bounded_by``: counting it (from Parquet
+    footers) proves the bound without running ``df``'s own plan.
+    """
+    probe = df if bounded_by is None else bounded_by
+    limit = max_rows // max(1, factor)
+    n = probe.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def same(column: str, value) -> Column:

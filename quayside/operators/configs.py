@@ -57,7 +57,7 @@ def streams_with_rows(configs: DataFrame, messages: DataFrame, since=None) -> Da
     never shuffled.
     """
     streams = broadcast_if_small(valid_streams(configs).select(
-        "stream_id", "broker", "vhost", "source_kind", "source_name"))
+        "stream_id", "broker", "vhost", "source_kind", "source_name"), bounded_by=configs)
     q = streams.where(F.col("source_kind") == "queue").select(
         "stream_id", "broker", "vhost", F.col("source_name").alias("queue"))
     e = streams.where(F.col("source_kind") == "exchange").select(
