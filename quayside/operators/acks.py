@@ -188,3 +188,29 @@ def inflight_peak_per_consumer(messages: DataFrame, acks: DataFrame, block_micro
     return (counts.join(peaks, "consumer_tag")
             .select("consumer_tag", "deliveries", F.col("top.inflight").cast("bigint").alias("peak_inflight"),
                     F.timestamp_micros(-F.col("top.neg_t")).alias("peak_at")))
+
+
+def decode_failure_loops(messages: DataFrame, acks: DataFrame, min_deliveries: int = 2) -> DataFrame:
+    """Messages a queue keeps handing back: every delivery rejected with requeue, none acknowledged.
+
+    A consumer that cannot decode a body and returns it to the queue receives
+    it again and again. Per delivery, its acks rows decide: ``requeued`` when it
+    has a nack/reject with requeue (NULL requeue counts as requeue), ``acked``
+    when it has an 'ack'. A message (broker, vhost, queue, message_id) loops
+    when it has at least ``min_deliveries`` deliveries, all requeued, none
+    acked. Rows without message_id cannot be matched across deliveries.
+    """
+    per_delivery = acks.groupBy("delivery_id").agg(
+        F.max((F.col("outcome").isin(REJECTIONS) & F.coalesce(F.col("requeue"), F.lit(True))).cast("int"))
+        .alias("requeued"),
+        F.max((F.col("outcome") == "ack").cast("int")).alias("acked"))
+    d = (deliveries(messages, *QUEUE, "message_id", "ts").where(F.col("message_id").isNotNull())
+         .join(per_delivery, "delivery_id", "left"))
+    return (d.groupBy(*QUEUE, "message_id")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count(F.when(F.col("requeued") == 1, 1)).alias("requeued"),
+                 F.count(F.when(F.col("acked") == 1, 1)).alias("acked"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            .where((F.col("deliveries") >= min_deliveries) & (F.col("requeued") == F.col("deliveries"))
+                   & (F.col("acked") == 0))
+            .select(*QUEUE, "message_id", "deliveries", "first_ts", "last_ts"))

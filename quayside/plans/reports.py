@@ -145,3 +145,7 @@ def redact_receiver_log(spark: SparkSession, root: str) -> DataFrame:
 
 def inflight_peak_per_consumer(spark: SparkSession, root: str) -> DataFrame:
     return A.inflight_peak_per_consumer(_t(spark, root, "messages"), _t(spark, root, "acks"))
+
+
+def decode_failure_loops(spark: SparkSession, root: str, min_deliveries: int = 2) -> DataFrame:
+    return A.decode_failure_loops(_t(spark, root, "messages"), _t(spark, root, "acks"), min_deliveries)

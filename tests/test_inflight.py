@@ -37,3 +37,44 @@ def test_inflight_peak_matches_a_sweep(spark, sf001):
            for r in inflight_peak_per_consumer(messages, acks, block_micros=600_000_000).collect()}
     assert got == brute_force(messages, acks)
     assert max(p for _, p, _ in got.values()) >= 1
+
+
+def test_decode_failure_loops_match_brute_force(spark, sf001):
+    from quayside.operators.acks import decode_failure_loops
+    messages, acks = read_table(spark, sf001, "messages"), read_table(spark, sf001, "acks")
+    per = collections.defaultdict(lambda: [False, False])
+    for r in acks.collect():
+        if r["outcome"] in ("nack", "reject") and r["requeue"] is not False:
+            per[r["delivery_id"]][0] = True
+        if r["outcome"] == "ack":
+            per[r["delivery_id"]][1] = True
+    groups = collections.defaultdict(dict)
+    for r in messages.where("queue IS NOT NULL AND message_id IS NOT NULL").collect():
+        groups[(r["broker"], r["vhost"], r["queue"], r["message_id"])][r["delivery_id"]] = r["ts"]
+    want = {}
+    for key, ds in groups.items():
+        states = [per.get(d, [False, False]) for d in ds]
+        if len(ds) >= 2 and all(s[0] for s in states) and not any(s[1] for s in states):
+            want[key] = (len(ds), min(ds.values()), max(ds.values()))
+    got = {(r["broker"], r["vhost"], r["queue"], r["message_id"]): (r["deliveries"], r["first_ts"], r["last_ts"])
+           for r in decode_failure_loops(messages, acks).collect()}
+    assert got == want
+
+
+def test_decode_failure_loops_on_built_rows(spark):
+    import datetime as dt
+
+    from quayside.operators.acks import decode_failure_loops
+    from quayside.schema import ACKS
+    from tests.builders import T0, messages_df
+    # Made-up deliveries: m1 is rejected with requeue three times; m2 is finally acked;
+    # m3 is rejected once without requeue.
+    rows = [{"message_id": mid, "ts": T0 + dt.timedelta(seconds=i)} for i, mid in
+            enumerate(["m1", "m1", "m1", "m2", "m2", "m3", "m3"])]
+    messages = messages_df(spark, rows)
+    acks = spark.createDataFrame([
+        (1, "c1", "nack", True, T0), (2, "c1", "reject", None, T0), (3, "c2", "nack", True, T0),
+        (4, "c1", "nack", True, T0), (5, "c1", "ack", None, T0),
+        (6, "c1", "nack", True, T0), (7, "c1", "reject", False, T0)], ACKS)
+    got = [(r["message_id"], r["deliveries"]) for r in decode_failure_loops(messages, acks).collect()]
+    assert got == [("m1", 3)]
