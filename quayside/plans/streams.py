@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.text import decode_text
 from quayside.operators import configs as C
 from quayside.operators.delivery import drop_redeliveries as drop_redelivered_rows
 from quayside.operators.traffic import intake_metrics
@@ -19,10 +20,10 @@ from quayside.plans.targets import (HOST, INT_QUEUE, INT_QUEUE_DEFAULT_VHOST, IN
                                     TEXT_EXCHANGE, TEXT_QUEUE)
 from quayside.schema import MESSAGE_COLUMNS, MESSAGE_PARTITIONS, MESSAGES
 from quayside.session import fresh_work_dir
-from quayside.sources.readers import Source, by_host, by_options, by_uri, read_source
+from quayside.sources.readers import Source, by_host, by_options, by_uri, prefetch_limit, read_source
 from quayside.sources.tables import read_table, stream_folder, stream_table
 from quayside.streaming import batches as B
-from quayside.streaming.recovery import StopRequested, pinned_value, stop_at
+from quayside.streaming.recovery import pinned_value, run_with_restart, stop_at
 from quayside.streaming.runner import finish, read_batches, run_foreach_batch, run_to_sink, write_batch
 
 log = logging.getLogger(__name__)
@@ -146,13 +147,7 @@ def resume_after_restart(spark: SparkSession, root: str, target=TEXT_QUEUE, file
     def start():
         return run_foreach_batch(stream_folder(spark, landed, max_files_per_trigger=1), writer, checkpoint)
 
-    try:
-        finish(start())
-    except Exception as err:
-        if "StopRequested" not in str(err) and not isinstance(err, StopRequested):
-            raise
-        log.info("stream stopped at batch %d; restarting on its checkpoint", stop_batch)
-    finish(start())
+    run_with_restart(start, finish)
     return B.read_word_counts(spark, out)
 
 
@@ -164,7 +159,6 @@ def bounded_intake_word_count(spark: SparkSession, root: str, target=TEXT_QUEUE,
     file is taken per trigger; ``max_files``/``max_bytes`` bound a trigger
     directly. Zero, negative or unparsable limits mean no limit.
     """
-    from quayside.sources.readers import prefetch_limit
     work = fresh_work_dir(spark, "bounded_intake")
     per_file = prefetch_limit(max_messages)
     files = prefetch_limit(max_files)
@@ -196,13 +190,7 @@ def batch_output_replay_safe(spark: SparkSession, root: str, replay_batch: int =
     work = fresh_work_dir(spark, "replay_safe")
     out, checkpoint = f"{work}/totals", f"{work}/checkpoint"
     writer = stop_at(B.queue_totals_writer(out), replay_batch, during=True)
-    for attempt in range(2):
-        try:
-            finish(run_foreach_batch(_messages_stream(spark, root), writer, checkpoint))
-            break
-        except Exception as err:
-            if "StopRequested" not in str(err) or attempt == 1:
-                raise
+    run_with_restart(lambda: run_foreach_batch(_messages_stream(spark, root), writer, checkpoint), finish)
     return B.read_queue_totals(spark, out)
 
 
@@ -310,7 +298,6 @@ def read_text_by_options(spark: SparkSession, root: str, since: str = SINCE) ->
     skipped.write.parquet(f"{work}/skipped")
     log.warning("skipped %d invalid stream definitions; see %s/skipped",
                 spark.read.parquet(f"{work}/skipped").count(), work)
-    from quayside.functions.text import decode_text
     rows = (C.streams_with_rows(configs, _messages_stream(spark, root), since)
             .select("stream_id", "delivery_id", "ts", decode_text("body").alias("value")))
     return _sink_and_read(spark, rows, work).select("stream_id", "delivery_id", "ts", "value")

@@ -47,3 +47,19 @@ def pinned_value(spark: SparkSession, folder: str, name: str, value: str) -> str
     except Exception:
         spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("errorifexists").json(path)
         return spark.read.schema("value string").json(path).head()["value"]
+
+
+def was_requested_stop(err: BaseException) -> bool:
+    """True when a query ended because a :func:`stop_at` wrapper stopped it."""
+    return isinstance(err, StopRequested) or "StopRequested" in str(err) or "stopped at batch" in str(err)
+
+
+def run_with_restart(start: Callable[[], object], finish: Callable[[object], object], restarts: int = 1):
+    """Run a query; when it was stopped on request, start it again on its checkpoint (up to ``restarts`` times)."""
+    for attempt in range(restarts + 1):
+        try:
+            return finish(start())
+        except Exception as err:
+            if not was_requested_stop(err) or attempt == restarts:
+                raise
+    return None
