@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +76,7 @@ def publish_outbox(spark: SparkSession, root: str) -> DataFrame:
 def route_to_table(messages: DataFrame, bindings: DataFrame, table: str) -> None:
     """Write one copy of each exchange-level row per queue bound at its arrival, partitioned per queue."""
     routed = rebalanced(route_while_bound(messages, bindings).select(*MESSAGE_COLUMNS), *MESSAGE_PARTITIONS)
-    routed.write.mode("overwrite").partitionBy(*MESSAGE_PARTITIONS).parquet(table)
+    routed.write.mode("errorifexists").partitionBy(*MESSAGE_PARTITIONS).parquet(table)
 
 
 def route_published_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -106,10 +108,11 @@ def outbox_to_queue_word_count(spark: SparkSession, root: str) -> DataFrame:
 def merge_increment(spark: SparkSession, table: str, increment: DataFrame, commit: str) -> int:
     """Merge landed rows into the message table keyed by delivery_id; returns rows added.
 
-    Delivery ids already present (or repeated inside the increment) are
-    skipped. Each increment is one write job committed as a whole under its
-    own ``commit=<name>`` folder, replacing any earlier attempt of the same
-    commit, so merging the same increment again adds nothing.
+    Delivery ids already in the table (or repeated inside the increment) are
+    skipped, so merging the same increment again adds nothing. Each merge is
+    one write job committed as a whole into a new folder
+    ``commit=<commit>-<unique suffix>``; nothing already in the table is
+    rewritten or removed.
     """
     fresh = increment.select(*MESSAGE_COLUMNS).dropDuplicates(["delivery_id"])
     bounds = increment.agg(F.min("delivery_id"), F.max("delivery_id")).head()
@@ -121,15 +124,14 @@ def merge_increment(spark: SparkSession, table: str, increment: DataFrame, commi
         # row-group statistics skip the rest.
         existing = (spark.read.schema(T.StructType(MESSAGES.fields + [T.StructField("commit", T.StringType())]))
                     .parquet(table)
-                    .where((F.col("commit") != F.lit(commit)) &
-                           F.col("delivery_id").between(int(bounds[0]), int(bounds[1])))
+                    .where(F.col("delivery_id").between(int(bounds[0]), int(bounds[1])))
                     .select("delivery_id"))
         fresh = fresh.join(existing, "delivery_id", "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    path = f"{table.rstrip('/')}/commit={commit}"
-    fresh.write.mode("overwrite").parquet(path)
+    path = f"{table.rstrip('/')}/commit={commit}-{uuid.uuid4().hex[:12]}"
+    fresh.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).count()
 
 
