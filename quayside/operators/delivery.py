@@ -123,8 +123,12 @@ def late_arrivals(messages: DataFrame, lateness_seconds: float = 3_600) -> DataF
 
 def message_id_conflicts(messages: DataFrame) -> DataFrame:
     """Producer message ids reused for different bodies within one broker and vhost."""
-    rows = messages.where(F.col("message_id").isNotNull())
-    per_body = (rows.groupBy("broker", "vhost", "message_id", "body")
+    # Bodies are compared by SHA-256 digest and length: equal bodies always
+    # agree, and the shuffle carries 40 bytes per row instead of the body.
+    rows = (messages.where(F.col("message_id").isNotNull())
+            .withColumn("digest", F.sha2(F.col("body"), 256))
+            .withColumn("size", F.octet_length("body")))
+    per_body = (rows.groupBy("broker", "vhost", "message_id", "digest", "size")
                 .agg(F.count(F.lit(1)).alias("n"), F.collect_set("exchange").alias("ex")))
     return (per_body.groupBy("broker", "vhost", "message_id")
             .agg(F.count(F.lit(1)).alias("bodies"),
