@@ -48,3 +48,23 @@ def seconds_between(later, earlier) -> Column:
 
 def millis_between(later, earlier) -> Column:
     return micros_between(later, earlier) / F.lit(1000.0)
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal for ``value`` (datetime or ISO text); values without a zone are UTC.
+
+    Independent of the session time zone, unlike casting text to a timestamp.
+    """
+    import datetime as dt
+
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.strip().replace("Z", "+00:00"))
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (value - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.time import utc_instant
+
 # Upper bound on the rows of a dimension-like side (bindings, resolved stream
 # definitions, routing segments) that may be broadcast to every task. Above it
 # the join falls back to a shuffle join, where adaptive execution splits skewed
@@ -52,7 +54,7 @@ def on_exchange(messages: DataFrame, broker: str, vhost: str, exchange: str,
         raise ValueError("exchange must be given")
     cond = same("broker", broker) & same("vhost", vhost) & same("exchange", exchange) & F.col("queue").isNull()
     if since is not None:
-        cond = cond & (F.col("ts") >= F.lit(since).cast("timestamp"))
+        cond = cond & (F.col("ts") >= utc_instant(since))
     return messages.where(cond)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.time import utc_instant
 from quayside.functions.options import has_option, option_keys, resolve
 from quayside.operators.common import broadcast_if_small
 
@@ -65,7 +66,7 @@ def streams_with_rows(configs: DataFrame, messages: DataFrame, since=None) -> Da
     queued = messages.where(F.col("queue").isNotNull()).join(q, ["broker", "vhost", "queue"])
     subs = messages.where(F.col("queue").isNull())
     if since is not None:
-        subs = subs.where(F.col("ts") >= F.lit(since).cast("timestamp"))
+        subs = subs.where(F.col("ts") >= utc_instant(since))
     subscribed = subs.join(e, ["broker", "vhost", "exchange"])
     return queued.unionByName(subscribed)
 
