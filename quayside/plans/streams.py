@@ -367,3 +367,20 @@ def stream_metrics(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("invalid_text").cast("bigint").alias("invalid_text"),
                  F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
 
+
+
+# --- live deployment -------------------------------------------------------------
+
+def start_queue_word_count(spark: SparkSession, table: str, target, out: str, checkpoint: str,
+                           processing_time: str = "1 second", max_files_per_trigger: int | None = None):
+    """Start the per-batch word count of one queue as a long-running stream.
+
+    ``table`` is a landed message-table folder. Each trigger writes its
+    per-second counts under ``out/batch_id=<id>``; read them with
+    :func:`quayside.streaming.batches.read_word_counts`. Returns the running
+    :class:`StreamingQuery`; stop it with ``query.stop()`` and start it again on
+    the same ``checkpoint`` to resume.
+    """
+    rows = _queue_source(target).select(stream_folder(spark, table, max_files_per_trigger=max_files_per_trigger))
+    return run_foreach_batch(rows, B.word_count_writer(out), checkpoint, available_now=False,
+                             processing_time=processing_time)

@@ -104,3 +104,21 @@ def test_subscription_time_is_pinned_across_restarts(spark):
 def test_stream_table_reads_one_file_of_a_folder(spark, sf001):
     s = stream_table(spark, sf001, "outbox")
     assert s.isStreaming and "outbox_id" in s.columns
+
+
+def test_live_word_count_picks_up_new_files(spark, sf001):
+    work = fresh_work_dir(spark, "test_live")
+    table, out, cp = f"{work}/table", f"{work}/out", f"{work}/cp"
+    rows = read_table(spark, sf001, "messages").where(
+        (F.col("broker") == TEXT[0]) & (F.col("vhost") == TEXT[1]) & (F.col("queue") == TEXT[2]))
+    first, second = rows.where(F.col("delivery_id") % 2 == 0), rows.where(F.col("delivery_id") % 2 == 1)
+    first.write.parquet(f"{table}/part=a")
+    q = streams.start_queue_word_count(spark, table, TEXT, out, cp, processing_time="200 milliseconds")
+    try:
+        q.processAllAvailable()
+        second.write.parquet(f"{table}/part=b")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert rows_of_spark(B.read_word_counts(spark, out)) == rows_of_spark(
+        streams.queue_word_count_per_batch(spark, sf001, TEXT))
