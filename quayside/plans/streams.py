@@ -256,23 +256,27 @@ def subscribe_exchange(spark: SparkSession, root: str, target=TEXT_EXCHANGE, sin
 def read_text_by_host(spark: SparkSession, root: str, host: str = HOST, port=PORT, queue: str | None = TEXT_QUEUE[2],
                       exchange: str | None = TEXT_EXCHANGE[2], user=None, password=None, prefetch=0,
                       since: str = SINCE) -> DataFrame:
+    """Text stream named by host and port on the default vhost: the queue, else the exchange from ``since``."""
     return _text(spark, root, by_host(host, port, queue, exchange, user, password, prefetch, since), "text_by_host")
 
 
 def read_typed_by_host(spark: SparkSession, root: str, host: str = HOST, port=PORT,
                        queue: str | None = INT_QUEUE_DEFAULT_VHOST[2], exchange: str | None = None,
                        user="guest", password="guest", prefetch=10, since: str = SINCE) -> DataFrame:
+    """Integer stream named by host and port; undecodable bodies go to quarantine, not to the output."""
     return _typed(spark, root, by_host(host, port, queue, exchange, user, password, prefetch, since), "typed_by_host")
 
 
 def read_text_by_uri(spark: SparkSession, root: str, uri: str = f"amqp://{HOST}/%2F", queue: str | None = "",
                      exchange: str | None = TEXT_EXCHANGE[2], prefetch=0, since: str = SINCE) -> DataFrame:
+    """Text stream named by a broker URI: the queue, else the exchange from ``since``."""
     return _text(spark, root, by_uri(uri, queue, exchange, prefetch, since), "text_by_uri")
 
 
 def read_typed_by_uri(spark: SparkSession, root: str, uri: str = f"amqp://reader:secret@{HOST}:{PORT}/billing",
                       queue: str | None = INT_QUEUE[2], exchange: str | None = None, prefetch=100,
                       since: str = SINCE) -> DataFrame:
+    """Integer stream named by a broker URI; undecodable bodies go to quarantine, not to the output."""
     return _typed(spark, root, by_uri(uri, queue, exchange, prefetch, since), "typed_by_uri")
 
 

@@ -23,42 +23,52 @@ def _queue(spark, root, target):
 
 
 def body_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Every row's body bytes with its delivery id, envelope dropped."""
     return W.project_body(read_table(spark, root, "messages"))
 
 
 def decode_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every body decoded as UTF-8, invalid sequences replaced."""
     return W.decoded_text(read_table(spark, root, "messages"))
 
 
 def decode_int(spark: SparkSession, root: str) -> DataFrame:
+    """Every body as a 32-bit decimal integer, NULL when it is not one."""
     return read_table(spark, root, "messages").select("delivery_id", int_of("body").alias("value"))
 
 
 def encode_text(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox text as UTF-8 body bytes."""
     return read_table(spark, root, "outbox").select("outbox_id", utf8_of("text").alias("body"))
 
 
 def split_space_runs(spark: SparkSession, root: str, target=TEXT_QUEUE) -> DataFrame:
+    """A queue's texts split on runs of spaces."""
     return W.space_run_tokens(_queue(spark, root, target))
 
 
 def split_single_space(spark: SparkSession, root: str, target=TEXT_QUEUE) -> DataFrame:
+    """A queue's texts split on every single space."""
     return W.single_space_tokens(_queue(spark, root, target))
 
 
 def explode_tokens(spark: SparkSession, root: str, target=TEXT_QUEUE) -> DataFrame:
+    """One row per word of a queue's messages, with its position."""
     return W.explode_tokens(_queue(spark, root, target))
 
 
 def word_pairs(spark: SparkSession, root: str, target=TEXT_QUEUE) -> DataFrame:
+    """Every word of a queue's messages paired with a weight of one."""
     return W.word_pairs(_queue(spark, root, target))
 
 
 def word_count(spark: SparkSession, root: str, target=TEXT_QUEUE) -> DataFrame:
+    """Occurrences of each word over a queue's messages."""
     return W.word_count(_queue(spark, root, target))
 
 
 def distinct_words(spark: SparkSession, root: str, target=TEXT_QUEUE) -> DataFrame:
+    """Number of distinct words over a queue's messages."""
     return W.distinct_words(_queue(spark, root, target))
 
 
@@ -68,26 +78,31 @@ def dedup_then_word_count(spark: SparkSession, root: str, target=TEXT_QUEUE) ->
 
 
 def top_words_per_queue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of every queue."""
     queued = read_table(spark, root, "messages").where(F.col("queue").isNotNull())
     return W.top_words(queued, QUEUE, k)
 
 
 def approx_distinct_words_per_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Word occurrences and a sketch estimate of distinct words per queue."""
     queued = read_table(spark, root, "messages").where(F.col("queue").isNotNull())
     return W.approx_distinct_words(queued, QUEUE)
 
 
 def approx_heavy_words(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
+    """Words making up at least ``share`` of all queued text, with their counts."""
     queued = read_table(spark, root, "messages").where(F.col("queue").isNotNull())
     return W.heavy_words(queued, share)
 
 
 def routed_word_count_per_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts per queue over the copies routed to it at arrival."""
     routed = RT.route_while_bound(read_table(spark, root, "messages"), read_table(spark, root, "bindings"))
     return W.word_count(routed, *QUEUE)
 
 
 def decode_json_fields(spark: SparkSession, root: str, exchange: str = TELEMETRY_EXCHANGE) -> DataFrame:
+    """Telemetry JSON bodies of ``exchange`` as typed columns, with parse_ok."""
     rows = read_table(spark, root, "messages").where(F.col("exchange") == F.lit(exchange))
     return rows.select("delivery_id", decode_telemetry("body").alias("j")).select("delivery_id", "j.*")
 
