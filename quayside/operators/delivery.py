@@ -128,13 +128,14 @@ def message_id_conflicts(messages: DataFrame) -> DataFrame:
     rows = (messages.where(F.col("message_id").isNotNull())
             .withColumn("digest", F.sha2(F.col("body"), 256))
             .withColumn("size", F.octet_length("body")))
-    per_body = (rows.groupBy("broker", "vhost", "message_id", "digest", "size")
-                .agg(F.count(F.lit(1)).alias("n"), F.collect_set("exchange").alias("ex")))
-    return (per_body.groupBy("broker", "vhost", "message_id")
-            .agg(F.count(F.lit(1)).alias("bodies"),
-                 F.sum("n").alias("row_count"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("ex")))).alias("exchanges"))
-            .where(F.col("bodies") >= 2))
+    key = ["broker", "vhost", "message_id"]
+    per_body = (rows.groupBy(*key, "digest", "size").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy(*key).agg(F.count(F.lit(1)).alias("bodies"), F.sum("n").alias("row_count"))
+                .where(F.col("bodies") >= 2))
+    # Distinct exchanges per id: a set bounded by the number of exchanges.
+    exchanges = (rows.select(*key, "exchange").distinct().groupBy(*key)
+                 .agg(F.array_sort(F.collect_set("exchange")).alias("exchanges")))
+    return per_body.join(exchanges, key).select(*key, "bodies", "row_count", "exchanges")
 
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
