@@ -9,6 +9,8 @@ dominates the traffic is combined inside each task before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,19 +89,26 @@ def approx_distinct_words(messages: DataFrame, by: list[str], lg_config_k: int =
                  F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_config_k)).alias("distinct_est")))
 
 
-def heavy_words(messages: DataFrame, share: float = 0.001) -> DataFrame:
-    """Words making up at least ``share`` of all word occurrences, with their counts.
+def heavy_words(messages: DataFrame, share: float = 0.001, groups: int = 16,
+                max_tracked: int = 16_384) -> DataFrame:
+    """Words making up at least ``share`` of all word occurrences, with estimated counts, in one pass.
 
-    Counts are aggregated map-side; the total is a scalar subquery evaluated
-    once over the checkpointed counts, so no global sort or single-partition
-    window is needed and the texts are read once. The reported
-    count is exact, which satisfies any one-sided error bound.
+    Each word is hashed to one of ``groups`` groups; per group a frequent-items
+    sketch (``approx_top_k``, at most ``max_tracked`` counters per task) runs as
+    a partial aggregate before the shuffle, so the vocabulary itself is never
+    shuffled and each group's sketches merge in their own task. A reported
+    count is an upper bound exceeding the true count by at most
+    ``3.5 * N / max_tracked`` (about 0.0002 N at the default, even if one group
+    held every word). Reporting words whose estimate reaches ``share * N``
+    therefore includes every word at or above the share and none below
+    ``share * N - 0.0002 N``. The total N is summed over the ``groups`` rows.
     """
-    counts = word_count(messages)
-    if not counts.isStreaming:
-        # Materialise the counts once in the shared checkpoint folder: the total
-        # and the filter both read them instead of re-reading every text.
-        counts = counts.checkpoint()
-    total = counts.agg(F.sum("n"))
-    return (counts.where(F.col("n") >= total.scalar() * F.lit(share))
-            .select("word", F.col("n").alias("n_est")))
+    k = int(math.ceil(2 / share))
+    per_group = (words(messages)
+                 .groupBy(F.pmod(F.xxhash64("word"), F.lit(groups)).alias("g"))
+                 .agg(F.count(F.lit(1)).alias("n"),
+                      F.expr(f"approx_top_k(word, {k}, {int(max_tracked)})").alias("top")))
+    with_total = per_group.withColumn("total", F.sum("n").over(Window.partitionBy(F.lit(0))))
+    return (with_total.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.col("total") * F.lit(share))
+            .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("n_est")))

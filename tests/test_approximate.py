@@ -106,3 +106,27 @@ def test_event_time_windows_count_every_row_of_emitted_windows(spark, sf001):
 
 def test_watermark_dedup_in_one_trigger_equals_plain_dedup(spark, sf001):
     assert streams.dedup_within_watermark(spark, sf001).count() == streams.drop_redeliveries(spark, sf001).count()
+
+
+def test_heavy_words_bounds_hold_when_the_sketch_purges(spark):
+    import random
+
+    from quayside.operators.words import heavy_words
+    from tests.builders import messages_df
+    rng = random.Random(11)
+    # Made-up texts: a few frequent words among many rare ones.
+    vocab_heavy = [f"h{i}" for i in range(30)]
+    bodies = []
+    for _ in range(600):
+        ws = [rng.choice(vocab_heavy) if rng.random() < 0.2 else f"r{rng.randrange(20000)}" for _ in range(50)]
+        bodies.append(" ".join(ws))
+    exact = collections.Counter(w for b in bodies for w in b.split(" "))
+    n_total = sum(exact.values())
+    share, tracked = 0.004, 512
+    got = {r["word"]: r["n_est"] for r in heavy_words(messages_df(spark, [{"body": b} for b in bodies]),
+                                                      share=share, groups=4, max_tracked=tracked).collect()}
+    slack = 3.5 * n_total / tracked
+    assert {w for w, n in exact.items() if n >= share * n_total} <= set(got)
+    for w, est in got.items():
+        assert exact[w] <= est <= exact[w] + slack
+        assert exact[w] >= share * n_total - slack
