@@ -25,9 +25,15 @@ SINGLE_SPACE = " "
 DECIMAL_INT = r"\A[+-]?[0-9]+\z"
 
 
-def decode_text(body) -> Column:
-    """Bytes to text as UTF-8; each maximal invalid subsequence becomes one U+FFFD."""
-    return F.make_valid_utf8(as_col(body).cast("string"))
+def decode_text(body, charset: str = "UTF-8") -> Column:
+    """Bytes to text; for UTF-8 each maximal invalid subsequence becomes one U+FFFD.
+
+    Other charsets Spark knows (US-ASCII, ISO-8859-1, UTF-16, UTF-16BE,
+    UTF-16LE, UTF-32) decode with Spark's ``decode``.
+    """
+    if charset.replace("-", "").upper() == "UTF8":
+        return F.make_valid_utf8(as_col(body).cast("string"))
+    return F.decode(as_col(body), charset)
 
 
 def is_valid_text(body) -> Column:

@@ -85,3 +85,9 @@ def test_split_matches_a_brute_force_java_split(spark, texts):
     got = df.select(split_space_runs("t").alias("a"), split_single_space("t").alias("b")).collect()
     assert [r["a"] for r in got] == [_java_split(t, "[ ]+") for t in texts]
     assert [r["b"] for r in got] == [_java_split(t, " ") for t in texts]
+
+
+def test_decode_text_in_other_charsets(spark):
+    df = spark.createDataFrame([("café".encode("latin-1"), "é€".encode("utf-16-le"))], "a binary, b binary")
+    got = df.select(decode_text("a", "ISO-8859-1"), decode_text("b", "UTF-16LE")).head()
+    assert tuple(got) == ("café", "é€")
