@@ -140,3 +140,40 @@ def test_storage_levels(name, expected):
     from pyspark import StorageLevel
     from quayside.streaming.runner import storage_level
     assert storage_level(name) == getattr(StorageLevel, expected)
+
+
+# Each call form of the connector's factories, with the decoders and storage levels it was used with.
+MATRIX = [
+    ("host", {"queue": "testQ"}, True),
+    ("host", {"queue": "testQ", "user": "guest", "password": "guest", "prefetch": 10}, True),
+    ("host", {"queue": "testQ", "user": "guest", "password": "guest", "prefetch": 100}, True),
+    ("host", {"queue": "testQ", "prefetch": 3}, True),
+    ("uri", {"queue": "testQ", "level": "MEMORY_AND_DISK_SER_2"}, True),
+    ("conf", {"options": {P + "broker.host": "localhost", P + "broker.port": "5672"}, "level": "MEMORY_ONLY"}, False),
+    ("conf", {"options": {P + "broker.host": "localhost", P + "broker.port": "5672",
+                          P + "exchange.name": "rabbitdstream"}, "level": "MEMORY_ONLY"}, True),
+    ("host", {"queue": ""}, False),
+]
+
+
+@pytest.mark.parametrize("decoder", ["text", "int"])
+@pytest.mark.parametrize("form,args,accepted", MATRIX)
+def test_construction_matrix(spark, sf0001, form, args, accepted, decoder):
+    from quayside.sources.readers import read_conf, read_host, read_uri
+    from quayside.streaming.runner import storage_level
+    args = dict(args)
+    storage_level(args.pop("level", None))
+
+    def build():
+        if form == "host":
+            return read_host(spark, sf0001, "localhost", 5672, decoder=decoder, **args)
+        if form == "uri":
+            return read_uri(spark, sf0001, "amqp://localhost:5672", decoder=decoder, **args)
+        return read_conf(spark, sf0001, args["options"], decoder=decoder)
+
+    if accepted:
+        df = build()
+        assert df.isStreaming and df.columns == ["delivery_id", "seq", "ts", "value"]
+    else:
+        with pytest.raises(ValueError):
+            build()
