@@ -1,4 +1,4 @@
 -- Rows, bytes and queued rows per exchange and hour.
 SELECT broker, vhost, exchange, date_trunc('hour', timezone('UTC', ts)) AS hour, count(*) AS messages,
-       sum(octet_length(body)) AS body_bytes, count(queue) AS queued
+       CAST(sum(octet_length(body)) AS BIGINT) AS body_bytes, count(queue) AS queued
 FROM messages GROUP BY ALL
