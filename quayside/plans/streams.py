@@ -21,7 +21,7 @@ from quayside.plans.targets import (HOST, INT_QUEUE, INT_QUEUE_DEFAULT_VHOST, IN
 from quayside.schema import MESSAGE_COLUMNS, MESSAGE_PARTITIONS, MESSAGES
 from quayside.session import fresh_work_dir
 from quayside.sources.readers import Source, by_host, by_options, by_uri, prefetch_limit, read_source
-from quayside.sources.tables import read_table, stream_folder, stream_table
+from quayside.sources.tables import read_table, stream_folder, stream_queue, stream_table
 from quayside.streaming import batches as B
 from quayside.streaming.recovery import pinned_value, run_with_restart, stop_at
 from quayside.streaming.runner import finish, read_batches, run_foreach_batch, run_to_sink, write_batch
@@ -379,12 +379,13 @@ def start_queue_word_count(spark: SparkSession, table: str, target, out: str, ch
                            processing_time: str = "1 second", max_files_per_trigger: int | None = None):
     """Start the per-batch word count of one queue as a long-running stream.
 
-    ``table`` is a landed message-table folder. Each trigger writes its
+    ``table`` is a landed message table partitioned by broker, vhost and queue;
+    only the queue's own folder is listed on each trigger. Each trigger writes its
     per-second counts under ``out/batch_id=<id>``; read them with
     :func:`quayside.streaming.batches.read_word_counts`. Returns the running
     :class:`StreamingQuery`; stop it with ``query.stop()`` and start it again on
     the same ``checkpoint`` to resume.
     """
-    rows = _queue_source(target).select(stream_folder(spark, table, max_files_per_trigger=max_files_per_trigger))
+    rows = stream_queue(spark, table, *target, max_files_per_trigger=max_files_per_trigger)
     return run_foreach_batch(rows, B.word_count_writer(out), checkpoint, available_now=False,
                              processing_time=processing_time)

@@ -62,3 +62,44 @@ def intake_options(max_files: int | None = None, max_bytes: int | None = None) -
     if max_bytes is not None and max_bytes > 0:
         return {"maxBytesPerTrigger": str(int(max_bytes))}
     return {}
+
+
+# Characters Spark escapes (as %XX) in partition folder names, besides control
+# characters: the same rule the Parquet writer applies to partition values.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_value(value) -> str:
+    """A partition value as it appears in a folder name written by Spark."""
+    if value is None or value == "":
+        return NULL_PARTITION
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in value)
+
+
+def queue_folder(table: str, broker: str, vhost: str, queue: str | None) -> str:
+    """The folder of one queue in a landed table partitioned by broker, vhost and queue."""
+    return (f"{table.rstrip('/')}/broker={partition_value(broker)}/vhost={partition_value(vhost)}"
+            f"/queue={partition_value(queue)}")
+
+
+def stream_queue(spark: SparkSession, table: str, broker: str, vhost: str, queue: str | None, *,
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream one queue of a landed table, listing only that queue's folder on each trigger.
+
+    ``basePath`` keeps broker, vhost and queue as columns. A NULL ``queue``
+    names the exchange-subscription copies.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream.schema(TABLES["messages"]).option("basePath", table)
+    for key, value in intake_options(max_files_per_trigger, max_bytes_per_trigger).items():
+        reader = reader.option(key, value)
+    # The streaming file source re-encodes '%' in folder names, so the escaped
+    # folder is matched by a glob with '?' for each '%'; the exact filter below
+    # keeps the rows to precisely this queue.
+    glob = queue_folder(table, broker, vhost, queue).replace("%", "?")
+    exact = (F.col("broker") == F.lit(broker)) & (F.col("vhost") == F.lit(vhost)) & (
+        F.col("queue").isNull() if queue is None or queue == "" else F.col("queue") == F.lit(queue))
+    return reader.parquet(glob).where(exact)

@@ -112,13 +112,29 @@ def test_live_word_count_picks_up_new_files(spark, sf001):
     rows = read_table(spark, sf001, "messages").where(
         (F.col("broker") == TEXT[0]) & (F.col("vhost") == TEXT[1]) & (F.col("queue") == TEXT[2]))
     first, second = rows.where(F.col("delivery_id") % 2 == 0), rows.where(F.col("delivery_id") % 2 == 1)
-    first.write.parquet(f"{table}/part=a")
+    first.write.partitionBy("broker", "vhost", "queue").parquet(table)
     q = streams.start_queue_word_count(spark, table, TEXT, out, cp, processing_time="200 milliseconds")
     try:
         q.processAllAvailable()
-        second.write.parquet(f"{table}/part=b")
+        second.write.mode("append").partitionBy("broker", "vhost", "queue").parquet(table)
         q.processAllAvailable()
     finally:
         q.stop()
     assert rows_of_spark(B.read_word_counts(spark, out)) == rows_of_spark(
         streams.queue_word_count_per_batch(spark, sf001, TEXT))
+
+
+def test_streaming_one_queue_folder_of_a_landed_table(spark, sf001):
+    from quayside.sources.tables import stream_queue
+    src = read_table(spark, sf001, "messages")
+    work = fresh_work_dir(spark, "test_queue_folder")
+    streams.land(spark, stream_table(spark, sf001, "messages"), f"{work}/table", f"{work}/cp", spread=2)
+    for broker, vhost, queue in [TEXT, ("mq1.north.example:5672", "telemetry", None)]:
+        s = stream_queue(spark, f"{work}/table", broker, vhost, queue)
+        q = (s.writeStream.format("parquet").option("path", f"{work}/o-{vhost}")
+             .option("checkpointLocation", f"{work}/c-{vhost}").trigger(availableNow=True).start())
+        q.awaitTermination()
+        got = spark.read.parquet(f"{work}/o-{vhost}").select(*MESSAGE_COLUMNS)
+        cond = (F.col("broker") == broker) & (F.col("vhost") == vhost) & (
+            F.col("queue").isNull() if queue is None else F.col("queue") == queue)
+        assert rows_of_spark(got) == rows_of_spark(src.where(cond).select(*MESSAGE_COLUMNS))
