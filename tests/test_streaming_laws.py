@@ -138,3 +138,27 @@ def test_streaming_one_queue_folder_of_a_landed_table(spark, sf001):
         cond = (F.col("broker") == broker) & (F.col("vhost") == vhost) & (
             F.col("queue").isNull() if queue is None else F.col("queue") == queue)
         assert rows_of_spark(got) == rows_of_spark(src.where(cond).select(*MESSAGE_COLUMNS))
+
+
+def test_publishing_survives_a_stop_during_a_batch(spark, sf001):
+    from quayside.plans.publish import outbox_messages, read_published
+    from quayside.schema import MESSAGE_PARTITIONS
+    from quayside.streaming.recovery import run_with_restart
+    from quayside.streaming.runner import write_batch
+    work = fresh_work_dir(spark, "test_publish_restart")
+    outbox = read_table(spark, sf001, "outbox")
+    staged = f"{work}/outbox"
+    outbox.repartition(3).write.parquet(staged)
+    table, cp = f"{work}/messages", f"{work}/cp"
+
+    def write(df, bid):
+        write_batch(outbox_messages(df, bid), table, bid, MESSAGE_PARTITIONS)
+
+    def start():
+        s = spark.readStream.schema(outbox.schema).option("maxFilesPerTrigger", 1).parquet(staged)
+        return run_foreach_batch(s, stop_at(write, 1, during=True), cp)
+
+    run_with_restart(start, finish)
+    published = read_published(spark, table)
+    assert published.count() == outbox.where("text IS NOT NULL").count()
+    assert published.select("delivery_id").distinct().count() == published.count()
