@@ -154,9 +154,11 @@ def test_publishing_survives_a_stop_during_a_batch(spark, sf001):
     def write(df, bid):
         write_batch(outbox_messages(df, bid), table, bid, MESSAGE_PARTITIONS)
 
+    stopping = stop_at(write, 1, during=True)
+
     def start():
         s = spark.readStream.schema(outbox.schema).option("maxFilesPerTrigger", 1).parquet(staged)
-        return run_foreach_batch(s, stop_at(write, 1, during=True), cp)
+        return run_foreach_batch(s, stopping, cp)
 
     run_with_restart(start, finish)
     published = read_published(spark, table)
