@@ -51,3 +51,55 @@ def receiver_error_report(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_distinct("stream_id").alias("streams"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+# Receiver log events after which a stream's subscription is gone, and those
+# showing it is consuming again.
+DOWN_EVENTS = ["stopped", "restart", "consumer_cancelled", "channel_shutdown", "connect_failed"]
+UP_EVENTS = ["started", "received"]
+
+
+def downtimes(log: DataFrame) -> DataFrame:
+    """Per stream, the periods [down_at, up_at) between a failure or stop and the next sign of life.
+
+    Every down line starts a period ending at the stream's next 'started' or
+    'received' line (NULL when none follows); down lines sharing that end merge
+    into one period from the earliest. Only state lines are ordered per stream,
+    so a stream that logs every message still sorts few rows.
+    """
+    from pyspark.sql import Window
+
+    state = (log_lines(log).where(F.col("stream_id").isNotNull() & F.col("event").isin(DOWN_EVENTS + UP_EVENTS))
+             .select("stream_id", "ts", F.col("event").isin(UP_EVENTS).alias("up")))
+    after = (Window.partitionBy("stream_id").orderBy("ts", F.col("up").desc())
+             .rowsBetween(1, Window.unboundedFollowing))
+    downs = (state.withColumn("up_at", F.min(F.when(F.col("up"), F.col("ts"))).over(after))
+             .where(~F.col("up")))
+    return downs.groupBy("stream_id", "up_at").agg(F.min("ts").alias("down_at")).select("stream_id", "down_at", "up_at")
+
+
+def subscription_backlog_loss(log: DataFrame, configs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per exchange-subscription stream: copies published while its receiver was down.
+
+    A subscription's private queue lives only as long as its connection, so
+    every exchange-level row of the stream's broker, vhost and exchange with ts
+    inside a downtime period is lost to that subscriber. Periods of one stream
+    never overlap, so a row counts once per stream. ``downtimes`` counts the
+    periods that lost rows; streams without lost rows give no row.
+    """
+    from quayside.operators.configs import valid_streams
+    from quayside.operators.common import broadcast_if_small
+
+    subs = (valid_streams(configs).where(F.col("source_kind") == "exchange")
+            .select("stream_id", "broker", "vhost", F.col("source_name").alias("exchange")))
+    periods = downtimes(log).join(subs, "stream_id")
+    periods = broadcast_if_small(periods).alias("p")
+    m = messages.where(F.col("queue").isNull()).select("broker", "vhost", "exchange", "ts").alias("m")
+    cond = ([F.col(f"m.{c}") == F.col(f"p.{c}") for c in ("broker", "vhost", "exchange")] +
+            [F.col("m.ts") >= F.col("p.down_at"),
+             F.col("p.up_at").isNull() | (F.col("m.ts") < F.col("p.up_at"))])
+    lost = m.join(periods, cond)
+    return (lost.groupBy("p.stream_id", "p.broker", "p.vhost", "p.exchange")
+            .agg(F.count_distinct("p.down_at").alias("downtimes"),
+                 F.count(F.lit(1)).alias("lost"),
+                 F.min("m.ts").alias("first_lost_ts"), F.max("m.ts").alias("last_lost_ts")))

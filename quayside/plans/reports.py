@@ -180,3 +180,9 @@ def inflight_peak_per_consumer(spark: SparkSession, root: str) -> DataFrame:
 def decode_failure_loops(spark: SparkSession, root: str, min_deliveries: int = 2) -> DataFrame:
     """Messages whose every delivery was rejected with requeue: a decoder failing in a loop."""
     return A.decode_failure_loops(_t(spark, root, "messages"), _t(spark, root, "acks"), min_deliveries)
+
+
+def subscription_backlog_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per exchange-subscription stream: exchange copies published while its receiver was down."""
+    return R.subscription_backlog_loss(_t(spark, root, "receiver_log"), _t(spark, root, "stream_configs"),
+                                       _t(spark, root, "messages"))

@@ -72,3 +72,26 @@ def test_out_of_order_uses_strictly_earlier_arrivals_across_blocks(spark):
     tie = messages_df(spark, [{"seq": 2, "producer": "p"}, {"seq": 1, "producer": "p"}])
     assert out_of_order_arrivals(tie).head()["out_of_order"] == 0
     assert m.where(F.col("producer") == "p").count() == 5
+
+
+def test_subscription_backlog_loss_on_built_rows(spark):
+    from quayside.operators.receiver import subscription_backlog_loss
+    from quayside.schema import RECEIVER_LOG, STREAM_CONFIGS
+    p = "spark.rabbitmq."
+    # A made-up exchange subscription that goes down twice, and a queue stream that is ignored.
+    configs = spark.createDataFrame([
+        (1, [{"key": p + "exchange.name", "value": "x"}], None, None, None, T0),
+        (2, [{"key": p + "queue.name", "value": "q"}], None, None, None, T0)], STREAM_CONFIGS)
+
+    def h(hours):
+        return T0 + dt.timedelta(hours=hours)
+
+    log = spark.createDataFrame([
+        (1, h(1), 1, "e", "WARN", "channel_shutdown", "m"), (2, h(2), 1, "e", "INFO", "restart", "m"),
+        (3, h(3), 1, "e", "INFO", "started", "m"), (3, h(3), 1, "e", "INFO", "started", "m"),
+        (4, h(5), 1, "e", "WARN", "connect_failed", "m"), (5, h(6), 1, "e", "INFO", "received", "m"),
+        (6, h(1), 2, "e", "WARN", "stopped", "m")], RECEIVER_LOG)
+    msgs = messages_df(spark, [{"broker": "localhost:5672", "queue": None, "exchange": "x", "ts": h(t)}
+                               for t in (0.5, 1.5, 2.5, 3.5, 5.5, 7)])
+    r = subscription_backlog_loss(log, configs, msgs).collect()
+    assert [(x["stream_id"], x["downtimes"], x["lost"]) for x in r] == [(1, 2, 3)]
