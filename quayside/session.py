@@ -48,3 +48,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/quayside/{job}/{uuid.uuid4().hex}"
+
+
+def sizing(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that keep shuffle and scan partitions within executor memory at a given input size.
+
+    Shuffle partitions start at one per ``target_partition_bytes`` of input
+    (at least three waves of the cluster's cores) and adaptive execution
+    coalesces them down to ``target_partition_bytes`` each; scans split files
+    at 128 MB. For 100 TB on 8,000 cores this gives about 400,000 initial
+    partitions coalesced to 256 MB each.
+    """
+    partitions = max(3 * total_cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+    }

@@ -164,3 +164,27 @@ def test_publishing_survives_a_stop_during_a_batch(spark, sf001):
     published = read_published(spark, table)
     assert published.count() == outbox.where("text IS NOT NULL").count()
     assert published.select("delivery_id").distinct().count() == published.count()
+
+
+def test_landing_spreads_a_queue_over_several_writers(spark, sf001):
+    import glob
+
+    from quayside.sources.tables import queue_folder
+    work = fresh_work_dir(spark, "test_spread")
+    # Adaptive execution would coalesce these tiny salted partitions into one
+    # writer; switch it off here to see the spread itself.
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        streams.land(spark, stream_table(spark, sf001, "messages"), f"{work}/t", f"{work}/c", spread=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    files = glob.glob(f"{queue_folder(f'{work}/t', *TEXT)}/*.parquet")
+    assert 2 <= len(files) <= 4
+
+
+def test_sizing_for_large_inputs():
+    from quayside.session import sizing
+    conf = sizing(100 * 2 ** 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(sizing(10 << 20, 8)["spark.sql.shuffle.partitions"]) == 24
