@@ -9,7 +9,7 @@ from quayside.schema import MESSAGE_COLUMNS, MESSAGES
 T0 = dt.datetime(2025, 6, 2, 0, 0, 0)
 
 DEFAULTS = {
-    "delivery_id": None, "broker": "localhost:5672", "vhost": "/", "queue": "testQ", "exchange": "rabbitdstream",
+    "delivery_id": None, "broker": "localhost:5672", "vhost": "/", "queue": "testQ", "exchange": "golden.exchange",
     "routing_key": "", "message_id": None, "producer": "p1", "seq": 0, "published_at": None, "ts": T0,
     "redelivered": False, "content_type": "text/plain", "headers": None, "body": b"",
 }

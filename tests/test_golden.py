@@ -57,7 +57,7 @@ def test_exchange_subscription_sees_no_backlog(spark):
     rows = ([{"body": "old backlog", "queue": None, "ts": T0}] +
             [{"body": t, "queue": None, "ts": since} for t in GOLDEN])
     root = _root_with(spark, rows)
-    got = streams.exchange_word_count_per_batch(spark, root, ("localhost:5672", "/", "rabbitdstream"),
+    got = streams.exchange_word_count_per_batch(spark, root, ("localhost:5672", "/", "golden.exchange"),
                                                 since="2025-06-02 00:00:05", prefetch=1)
     assert {r["word"]: r["n"] for r in got.collect()} == EXPECTED
 

@@ -151,7 +151,7 @@ MATRIX = [
     ("uri", {"queue": "testQ", "level": "MEMORY_AND_DISK_SER_2"}, True),
     ("conf", {"options": {P + "broker.host": "localhost", P + "broker.port": "5672"}, "level": "MEMORY_ONLY"}, False),
     ("conf", {"options": {P + "broker.host": "localhost", P + "broker.port": "5672",
-                          P + "exchange.name": "rabbitdstream"}, "level": "MEMORY_ONLY"}, True),
+                          P + "exchange.name": "golden.exchange"}, "level": "MEMORY_ONLY"}, True),
     ("host", {"queue": ""}, False),
 ]
 
