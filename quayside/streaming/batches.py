@@ -191,3 +191,27 @@ def read_int_sums(spark: SparkSession, sums_out: str) -> DataFrame:
             .groupBy("batch_start")
             .agg(F.sum("good").cast("bigint").alias("good"), F.sum("bad").cast("bigint").alias("bad"),
                  F.sum("total").cast("bigint").alias("total")))
+
+
+def compact_word_counts(spark: SparkSession, out: str, dest: str, through_batch: int) -> str:
+    """Fold the per-batch word counts of batches up to ``through_batch`` into one table.
+
+    Writes ``<dest>/through=<through_batch>`` (a new folder; nothing is
+    rewritten or removed). Readers pass it to :func:`read_word_counts` and
+    then read only later batch folders, so reading a long-running stream's
+    output stays proportional to recent batches, not to its whole history.
+    """
+    folded = (read_batches(spark, out, WORD_COUNTS).where(F.col("batch_id") <= F.lit(int(through_batch)))
+              .groupBy("batch_start", "word").agg(F.sum("n").cast("bigint").alias("n")))
+    path = f"{dest.rstrip('/')}/through={int(through_batch)}"
+    folded.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_compacted_word_counts(spark: SparkSession, out: str, compacted: str, through_batch: int) -> DataFrame:
+    """Per-second word counts from a compaction plus the batches written after it."""
+    later = (read_batches(spark, out, WORD_COUNTS).where(F.col("batch_id") > F.lit(int(through_batch)))
+             .select("batch_start", "word", "n"))
+    base = spark.read.schema("batch_start timestamp, word string, n bigint").parquet(compacted)
+    return (base.unionByName(later).groupBy("batch_start", "word")
+            .agg(F.sum("n").cast("bigint").alias("n")))

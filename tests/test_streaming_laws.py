@@ -188,3 +188,17 @@ def test_sizing_for_large_inputs():
     conf = sizing(100 * 2 ** 40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert int(sizing(10 << 20, 8)["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_compacted_word_counts_equal_the_full_fold(spark, sf001):
+    work = fresh_work_dir(spark, "test_compact")
+    landed = f"{work}/landed"
+    read_table(spark, sf001, "messages").where(
+        (F.col("broker") == TEXT[0]) & (F.col("vhost") == TEXT[1]) & (F.col("queue") == TEXT[2])
+    ).repartition(4).write.parquet(landed)
+    out = f"{work}/out"
+    finish(run_foreach_batch(stream_folder(spark, landed, max_files_per_trigger=1), B.word_count_writer(out),
+                             f"{work}/cp"))
+    path = B.compact_word_counts(spark, out, f"{work}/compacted", 1)
+    assert rows_of_spark(B.read_compacted_word_counts(spark, out, path, 1)) == rows_of_spark(
+        B.read_word_counts(spark, out))
