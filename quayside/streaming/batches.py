@@ -88,7 +88,13 @@ def latest_counts_writer(state: str):
     return write
 
 
-def read_latest_counts(spark: SparkSession, state: str, last_batch_id: int) -> DataFrame:
+def read_latest_counts(spark: SparkSession, state: str, last_batch_id: int | None = None) -> DataFrame:
+    """The newest snapshot of the latest-count state (found from the folder when no id is given)."""
+    if last_batch_id is None:
+        ids = spark.read.schema("word string, batch_id long").parquet(state).agg(F.max("batch_id")).head()[0]
+        if ids is None:
+            return spark.createDataFrame([], "word string, batch_start timestamp, n bigint")
+        last_batch_id = int(ids)
     return (spark.read.schema("word string, batch_start timestamp, n bigint")
             .parquet(batch_path(state, last_batch_id)).select("word", "batch_start", "n"))
 

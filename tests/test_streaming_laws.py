@@ -202,3 +202,16 @@ def test_compacted_word_counts_equal_the_full_fold(spark, sf001):
     path = B.compact_word_counts(spark, out, f"{work}/compacted", 1)
     assert rows_of_spark(B.read_compacted_word_counts(spark, out, path, 1)) == rows_of_spark(
         B.read_word_counts(spark, out))
+
+
+def test_latest_counts_can_be_read_without_knowing_the_last_batch(spark, sf001):
+    work = fresh_work_dir(spark, "test_latest")
+    landed = f"{work}/landed"
+    read_table(spark, sf001, "messages").where(
+        (F.col("broker") == TEXT[0]) & (F.col("vhost") == TEXT[1]) & (F.col("queue") == TEXT[2])
+    ).repartition(3).write.parquet(landed)
+    state = f"{work}/state"
+    finish(run_foreach_batch(stream_folder(spark, landed, max_files_per_trigger=1), B.latest_counts_writer(state),
+                             f"{work}/cp"))
+    assert rows_of_spark(B.read_latest_counts(spark, state)) == rows_of_spark(
+        streams.latest_count_by_word(spark, sf001, TEXT))
