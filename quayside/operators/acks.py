@@ -120,14 +120,9 @@ def queue_depth_timeline(messages: DataFrame, acks: DataFrame) -> DataFrame:
                                    (hour_start(F.max("ts")) + hour).alias("hi")))
     axis = span.select(*QUEUE, F.explode(F.sequence("lo", "hi", hour)).alias("hour_end"))
     w = Window.partitionBy(*QUEUE).orderBy("hour_end").rowsBetween(Window.unboundedPreceding, 0)
-    # Settlements later than the last hour of the queue never enter its timeline,
-    # but earlier steps must be folded into the first hour: shift them onto the axis.
-    first = span.select(*QUEUE, "lo", "hi")
-    placed = (steps.join(first, QUEUE)
-              .where(F.col("hour_end") <= F.col("hi"))
-              .select(*QUEUE, F.greatest("hour_end", "lo").alias("hour_end"), "r", "s")
-              .groupBy(*QUEUE, "hour_end").agg(F.sum("r").alias("r"), F.sum("s").alias("s")))
-    timeline = axis.join(placed, [*QUEUE, "hour_end"], "left").na.fill(0, ["r", "s"])
+    # Steps never fall before a queue's first hour (a settlement counts from its
+    # delivery's hour on); steps after its last hour are outside the timeline.
+    timeline = axis.join(steps, [*QUEUE, "hour_end"], "left").na.fill(0, ["r", "s"])
     return (timeline
             .withColumn("received", F.sum("r").over(w).cast("bigint"))
             .withColumn("settled", F.sum("s").over(w).cast("bigint"))
