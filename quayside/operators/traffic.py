@@ -58,6 +58,18 @@ def intake_metrics(messages: DataFrame) -> list:
     ]
 
 
+def observe_intake(stream: DataFrame, name: str = "intake") -> DataFrame:
+    """Publish rows, bytes, redeliveries and non-text bodies of every trigger as progress metrics.
+
+    The values appear in ``query.lastProgress["observedMetrics"][name]``.
+    """
+    return stream.observe(name,
+                          F.count(F.lit(1)).alias("messages"),
+                          F.sum(body_bytes()).alias("body_bytes"),
+                          F.count(F.when(F.col("redelivered"), 1)).alias("redelivered"),
+                          F.count(F.when(~is_valid_text("body"), 1)).alias("invalid_text"))
+
+
 def stream_metrics(messages: DataFrame) -> DataFrame:
     """Intake per queue or exchange subscription (a NULL queue is its own group)."""
     return messages.groupBy(*QUEUE, "exchange").agg(*intake_metrics(messages))

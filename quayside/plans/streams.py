@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import decode_text
 from quayside.operators import configs as C
 from quayside.operators.delivery import drop_redeliveries as drop_redelivered_rows
-from quayside.operators.traffic import intake_metrics
+from quayside.operators.traffic import intake_metrics, observe_intake
 from quayside.plans.targets import (HOST, INT_QUEUE, INT_QUEUE_DEFAULT_VHOST, INT_STREAM_ID, PORT, SINCE,
                                     TEXT_EXCHANGE, TEXT_QUEUE)
 from quayside.schema import MESSAGE_COLUMNS, MESSAGE_PARTITIONS, MESSAGES
@@ -353,8 +353,7 @@ def stream_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Intake per queue or subscription, with per-trigger totals published as progress metrics."""
     work = fresh_work_dir(spark, "stream_metrics")
     out = f"{work}/metrics"
-    stream = _messages_stream(spark, root).observe(
-        "intake", F.count(F.lit(1)).alias("messages"), F.sum(F.octet_length("body")).alias("body_bytes"))
+    stream = observe_intake(_messages_stream(spark, root))
     keys = ["broker", "vhost", "queue", "exchange"]
 
     def write(df, bid):

@@ -215,3 +215,17 @@ def test_latest_counts_can_be_read_without_knowing_the_last_batch(spark, sf001):
                              f"{work}/cp"))
     assert rows_of_spark(B.read_latest_counts(spark, state)) == rows_of_spark(
         streams.latest_count_by_word(spark, sf001, TEXT))
+
+
+def test_intake_is_published_as_progress_metrics(spark, sf001):
+    from quayside.operators.traffic import observe_intake
+    work = fresh_work_dir(spark, "test_observe")
+
+    def run(df, bid):
+        df.write.format("noop").mode("overwrite").save()
+
+    q = finish(run_foreach_batch(observe_intake(stream_table(spark, sf001, "messages")), run, f"{work}/cp"))
+    seen = [p.observedMetrics["intake"] for p in q.recentProgress if "intake" in p.observedMetrics]
+    src = read_table(spark, sf001, "messages")
+    assert sum(r["messages"] for r in seen) == src.count()
+    assert sum(r["body_bytes"] for r in seen) == src.selectExpr("sum(octet_length(body))").head()[0]
