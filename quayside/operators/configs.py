@@ -52,23 +52,24 @@ def idle_configured_streams(configs: DataFrame, messages: DataFrame) -> DataFram
 def streams_with_rows(configs: DataFrame, messages: DataFrame, since=None) -> DataFrame:
     """Every valid definition's rows, tagged with stream_id (a row read by two streams appears twice).
 
-    Queue sources join on (broker, vhost, queue) and exchange sources on
-    (broker, vhost, exchange) over NULL-queue rows from ``since`` on. The
-    resolved definitions are broadcast after a size check, so message rows are
-    never shuffled.
+    A queue source matches rows of its (broker, vhost, queue); an exchange
+    source matches NULL-queue rows of its (broker, vhost, exchange) from
+    ``since`` on. Both kinds meet the messages in one equi-join on (broker,
+    vhost, source_kind, source_name), so every message row is scanned and
+    probed once. The resolved definitions are broadcast after a size check, so
+    message rows are never shuffled.
     """
     streams = broadcast_if_small(valid_streams(configs).select(
         "stream_id", "broker", "vhost", "source_kind", "source_name"), bounded_by=configs)
-    q = streams.where(F.col("source_kind") == "queue").select(
-        "stream_id", "broker", "vhost", F.col("source_name").alias("queue"))
-    e = streams.where(F.col("source_kind") == "exchange").select(
-        "stream_id", "broker", "vhost", F.col("source_name").alias("exchange"))
-    queued = messages.where(F.col("queue").isNotNull()).join(q, ["broker", "vhost", "queue"])
-    subs = messages.where(F.col("queue").isNull())
+    queued = F.col("queue").isNotNull()
+    subscribed = F.col("queue").isNull()
     if since is not None:
-        subs = subs.where(F.col("ts") >= utc_instant(since))
-    subscribed = subs.join(e, ["broker", "vhost", "exchange"])
-    return queued.unionByName(subscribed)
+        subscribed = subscribed & (F.col("ts") >= utc_instant(since))
+    keyed = (messages.where(queued | subscribed)
+             .withColumn("source_kind", F.when(queued, F.lit("queue")).otherwise(F.lit("exchange")))
+             .withColumn("source_name", F.when(queued, F.col("queue")).otherwise(F.col("exchange"))))
+    return (keyed.join(streams, ["broker", "vhost", "source_kind", "source_name"])
+            .drop("source_kind", "source_name"))
 
 
 def skipped_streams(configs: DataFrame) -> DataFrame:
