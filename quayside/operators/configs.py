@@ -35,16 +35,15 @@ def unknown_option_keys(configs: DataFrame) -> DataFrame:
 def idle_configured_streams(configs: DataFrame, messages: DataFrame) -> DataFrame:
     """Valid definitions whose queue (or exchange subscription) has no landed row at all.
 
-    The message side is first reduced to its distinct sources, a table the size
-    of the broker topology, so the anti-join never touches message rows twice.
+    The message side is reduced, in one scan, to its distinct sources, a table
+    the size of the broker topology, so the anti-join never touches message rows.
     """
     streams = valid_streams(configs).select("stream_id", "broker", "vhost", "source_kind", "source_name")
-    queues = (messages.where(F.col("queue").isNotNull())
-              .select("broker", "vhost", F.lit("queue").alias("source_kind"), F.col("queue").alias("source_name")))
-    exchanges = (messages.where(F.col("queue").isNull())
-                 .select("broker", "vhost", F.lit("exchange").alias("source_kind"),
-                         F.col("exchange").alias("source_name")))
-    seen = queues.unionByName(exchanges).distinct()
+    queued = F.col("queue").isNotNull()
+    seen = messages.select(
+        "broker", "vhost",
+        F.when(queued, F.lit("queue")).otherwise(F.lit("exchange")).alias("source_kind"),
+        F.when(queued, F.col("queue")).otherwise(F.col("exchange")).alias("source_name")).distinct()
     return (streams.join(seen, ["broker", "vhost", "source_kind", "source_name"], "left_anti")
             .select("stream_id", "broker", "vhost", "source_kind", "source_name"))
 

@@ -124,18 +124,20 @@ def late_arrivals(messages: DataFrame, lateness_seconds: float = 3_600) -> DataF
 def message_id_conflicts(messages: DataFrame) -> DataFrame:
     """Producer message ids reused for different bodies within one broker and vhost."""
     # Bodies are compared by SHA-256 digest and length: equal bodies always
-    # agree, and the shuffle carries 40 bytes per row instead of the body.
+    # agree, and the shuffle carries the digest instead of the body.
     rows = (messages.where(F.col("message_id").isNotNull())
             .withColumn("digest", F.sha2(F.col("body"), 256))
             .withColumn("size", F.octet_length("body")))
+    # One aggregation keyed by id: the distinct count plans as a partial
+    # aggregation by (id, digest, size) before a single shuffle on the id, and
+    # the exchange set per id is bounded by the number of exchanges.
     key = ["broker", "vhost", "message_id"]
-    per_body = (rows.groupBy(*key, "digest", "size").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy(*key).agg(F.count(F.lit(1)).alias("bodies"), F.sum("n").alias("row_count"))
-                .where(F.col("bodies") >= 2))
-    # Distinct exchanges per id: a set bounded by the number of exchanges.
-    exchanges = (rows.select(*key, "exchange").distinct().groupBy(*key)
-                 .agg(F.array_sort(F.collect_set("exchange")).alias("exchanges")))
-    return per_body.join(exchanges, key).select(*key, "bodies", "row_count", "exchanges")
+    return (rows.groupBy(*key)
+            .agg(F.count_distinct("digest", "size").alias("bodies"),
+                 F.count(F.lit(1)).alias("row_count"),
+                 F.array_sort(F.collect_set("exchange")).alias("exchanges"))
+            .where(F.col("bodies") >= 2)
+            .select(*key, "bodies", "row_count", "exchanges"))
 
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
