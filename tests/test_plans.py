@@ -60,3 +60,28 @@ def test_heavy_words_read_the_texts_once(spark, sf001):
 def test_delivery_sets_use_hash_aggregation(spark, sf001):
     plan = plan_of(reports.queue_backlog(spark, sf001))
     assert "SortAggregate" not in plan
+
+
+def scans_of(plan: str, table: str) -> int:
+    return sum(1 for line in plan.splitlines() if "Location:" in line and f"/{table}.parquet" in line)
+
+
+def test_message_id_conflicts_scan_once_without_a_join(spark, sf001):
+    plan = plan_of(reports.message_id_conflicts(spark, sf001))
+    assert scans_of(plan, "messages") == 1
+    assert "Join" not in plan
+
+
+def test_idle_streams_scan_messages_once(spark, sf001):
+    plan = plan_of(reports.idle_configured_streams(spark, sf001))
+    assert scans_of(plan, "messages") == 1
+
+
+def test_configured_streams_match_both_kinds_in_one_broadcast_join(spark, sf001):
+    from quayside.operators.configs import streams_with_rows
+    from quayside.sources.tables import read_table
+    rows = streams_with_rows(read_table(spark, sf001, "stream_configs"), read_table(spark, sf001, "messages"),
+                             "2024-01-01 00:00:00")
+    plan = plan_of(rows)
+    assert scans_of(plan, "messages") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
