@@ -17,7 +17,8 @@ from quayside.llm.text_arrays import WORD_FACTORS, mixed, shingle_sets
 from quayside.operators.common import broadcast_if_small
 
 BITMAP_LONGS = 8
-LEADERS = 3       # leaders that a group of copies is spread over
+LEADERS = 3  # leaders that a group of copies is spread over in each round
+LEADER_ROUNDS = 2  # rounds before what is still apart is compared pair by pair
 LOST_LINKS = 1e-13  # accepted chance that a true link shares no tile
 
 
@@ -98,8 +99,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     exactly.
 
     First, every node is compared with the leaders of its tiles, and what links
-    is merged. Only pairs that are still apart are then compared with each
-    other, so a large group of copies never becomes all its pairs. The result equals
+    is merged; other leaders follow while that finds links. Only pairs that are
+    still apart are then compared with each other, so a large group of copies never becomes all its pairs. The result equals
     the comparison of all pairs, but for a chance below 1e-13 per link.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns one row
@@ -121,22 +122,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     members = stored(keys.join(shared, "key").select("key", "set_id", "n", F.explode(F.array(band, band + 1)).alias("band"))
                      .distinct(), "near_duplicates")
     about = rows.where("n > 1").select("set_id", "n", "bits", "doc_id").dropDuplicates(["set_id"])
-    leaders = members.groupBy("key", "band").agg(
-        F.min(F.struct(F.xxhash64("set_id", F.pmod("key", F.lit(LEADERS))).alias("draw"), "set_id")).alias("lead"))
-    links = _linked(members.join(leaders, ["key", "band"]).select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")),
-                    about, docs, size, percent)
-    root = connected_components(links, "near_duplicates")
-    apart = (members.join(root, members.set_id == root.node, "left")
-             .select("key", "band", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
-    undecided = (apart.groupBy("key", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                 .where("low != high").select("key", "band"))
-    apart = stored(apart.join(undecided, ["key", "band"]).join(about.select("set_id", "bits"), "set_id"), "near_duplicates")
+    undecided, links = members.withColumn("root", F.col("set_id")), None
+    for turn in range(LEADER_ROUNDS):
+        leaders = undecided.groupBy("key", "band").agg(F.min(F.struct(
+            F.xxhash64("set_id", F.pmod("key", F.lit(LEADERS)), F.lit(turn)).alias("draw"), "set_id", "root")).alias("lead"))
+        found = _linked(undecided.join(leaders, ["key", "band"]).where("root != lead.root")
+                        .select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")), about, docs, size, percent)
+        none = found.isEmpty()
+        links = found if links is None else links.union(found)
+        if none:
+            break
+        root = connected_components(links, "near_duplicates")
+        undecided = _undecided(members, root)
+    apart = undecided.join(about.select("set_id", "bits"), "set_id")
     pairs = (apart.alias("l").join(apart.alias("r"), ["key", "band"])
              .where((F.col("l.set_id") > F.col("r.set_id")) & (F.col("l.root") != F.col("r.root")) & _may_link(percent))
              .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")))
-    more = _linked(pairs, about, docs, size, percent)
-    if not more.isEmpty():
-        root = connected_components(links.union(more), "near_duplicates")
+    root = connected_components(links.union(_linked(pairs, about, docs, size, percent)), "near_duplicates")
     first = root.join(nodes, root.node == nodes.set_id).groupBy("root").agg(F.min("first_doc").alias("component"))
     home = root.join(first, "root").select(F.col("node").alias("set_id"), "component")
     named = nodes.join(home, "set_id", "left").select("set_id", F.coalesce("component", "first_doc").alias("component"))
@@ -144,6 +146,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _undecided(members: DataFrame, root: DataFrame) -> DataFrame:
+    """The members of tiles in which more than one component is left, with their components."""
+    now = (members.join(root, members.set_id == root.node, "left")
+           .select("key", "band", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
+    several = (now.groupBy("key", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low != high").select("key", "band"))
+    return stored(now.join(several, ["key", "band"]), "near_duplicates")
+
+
 def _linked(pairs: DataFrame, about: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of sets that pass the bitmap bound and then the exact intersection."""
     pairs = pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
