@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ GRAM = 40            # bytes that name a first bucket
 STARTS = SPAN - GRAM + 1
 STEPS = (12, 1)      # how finely buckets are told apart, round by round
 PLACE = np.uint64((1 << 31) - 1)
-SEGMENT = 1 << 21
+SEGMENT = 1 << 17    # bytes hashed at once, so that the arrays stay in a core's cache
 
 ANCHOR = "array<struct<bucket:long,context:long,at:int,near:int,far:int>>"
 CONTEXT = "array<struct<bucket:long,context:long,at:int,near:int,far:int,weight:int,bytes:binary>>"
@@ -91,19 +92,24 @@ def _identity(*parts) -> int:
     return int.from_bytes(digest.digest(), "little", signed=True)
 
 
+def _lists(counts: np.ndarray, **columns) -> pa.Array:
+    """A list column of structs from flat columns and the length of each list."""
+    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    values = [column if isinstance(column, pa.Array) else pa.array(column) for column in columns.values()]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(values, names=list(columns)))
+
+
 def _with_bytes():
     """The bytes of each open anchor's strings, cut from the text."""
     @F.arrow_udf(CONTEXT)
     def cut(texts: pa.Array, open_anchors: pa.Array) -> pa.Array:
-        out = []
-        for text, rows in zip(texts, open_anchors.to_pylist()):
-            if rows:
-                data = text.as_py().encode()
-                rows = [row | {"bytes": data[row["at"] - row["far"]:row["at"] - row["near"] + SPAN]} for row in rows]
-            out.append(rows or [])
-        return pa.array(out, pa.list_(pa.struct([
-            ("bucket", pa.int64()), ("context", pa.int64()), ("at", pa.int32()), ("near", pa.int32()), ("far", pa.int32()),
-            ("weight", pa.int32()), ("bytes", pa.binary())])))
+        data, starts = text_buffer(texts)
+        row, flat = pc.list_parent_indices(open_anchors).to_numpy(), open_anchors.flatten()
+        columns = {name: flat.field(name) for name in ("bucket", "context", "at", "near", "far", "weight")}
+        at = starts[row] + columns["at"].to_numpy()
+        begin, end = at - columns["far"].to_numpy(), at - columns["near"].to_numpy() + SPAN
+        columns["bytes"] = pa.array([data[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
+        return _lists(np.bincount(row, minlength=len(texts)), **columns)
 
     return cut
 
@@ -116,18 +122,21 @@ def _finer(step: int):
     """
     @F.arrow_udf("array<struct<bucket:long,context:long,near:int,far:int,bytes:binary>>")
     def split(bucket: pa.Array, near: pa.Array, far: pa.Array, data: pa.Array) -> pa.Array:
-        out = []
-        for name, low, high, text in zip(*(column.to_pylist() for column in (bucket, near, far, data))):
-            cells = []
+        buckets, contexts, nears, fars, strings, counts = [], [], [], [], [], []
+        for name, low, high, text in zip(bucket.to_pylist(), near.to_pylist(), far.to_pylist(), data):
+            text = text.as_py()
+            counts.append(high // step - low // step + 1)
             for cell in range(low // step, high // step + 1):
                 a, b = max(low, cell * step), min(high, cell * step + step - 1)
-                strings = text[high - b:high - a + SPAN]
+                part = text[high - b:high - a + SPAN]
                 common = text[high - cell * step:high - (cell * step + step - 1) + SPAN]
-                cells.append({"bucket": _identity(name, cell, common), "context": _identity(a, b, strings),
-                              "near": a, "far": b, "bytes": strings})
-            out.append(cells)
-        return pa.array(out, pa.list_(pa.struct([("bucket", pa.int64()), ("context", pa.int64()), ("near", pa.int32()),
-                                                 ("far", pa.int32()), ("bytes", pa.binary())])))
+                buckets.append(_identity(name, cell, common))
+                contexts.append(_identity(a, b, part))
+                nears.append(a)
+                fars.append(b)
+                strings.append(part if step > 1 else b"")
+        return _lists(np.array(counts), bucket=pa.array(buckets, pa.int64()), context=pa.array(contexts, pa.int64()),
+                      near=pa.array(nears, pa.int32()), far=pa.array(fars, pa.int32()), bytes=pa.array(strings, pa.binary()))
 
     return split
 
@@ -164,12 +173,14 @@ def _cut():
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     def digest(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         out = []
-        for text, spans in zip(texts, ranges.to_pylist()):
+        row, flat = pc.list_parent_indices(ranges).to_numpy(), ranges.flatten()
+        ends = np.searchsorted(row, np.arange(len(texts) + 1))
+        starts, stops = flat.field("start").to_numpy(), flat.field("end").to_numpy()
+        for i, text in enumerate(texts):
             data = (text.as_py() or "").encode()
-            kept, removed, runs, at = hashlib.sha256(), 0, 0, 0
-            view = memoryview(data)
-            last = -1
-            for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
+            kept, removed, runs, last = hashlib.sha256(), 0, 0, -1
+            view, own = memoryview(data), slice(ends[i], ends[i + 1])
+            for start, end in sorted(zip(starts[own].tolist(), stops[own].tolist())):
                 if start > last:
                     kept.update(view[max(last, 0):start])
                     runs += 1
