@@ -47,12 +47,13 @@ def _steps(string: str) -> np.ndarray:
 
 
 def ratio_model(random: list[str], ordinary: list[str]) -> np.ndarray:
-    """Log-likelihood ratios of character steps between two Markov models, each smoothed towards equal chances."""
+    """Log-likelihood ratios of character steps between two Markov models, each smoothed towards its single characters."""
     size = len(ALPHABET) + 1
 
     def chances(strings: list[str]) -> np.ndarray:
-        counts = np.bincount(_steps("\n".join(strings)), minlength=size * size).reshape(size, size) + 0.5
-        return np.log(counts / counts.sum(axis=1, keepdims=True))
+        counts = np.bincount(_steps("\n".join(strings)), minlength=size * size).reshape(size, size)
+        overall = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * size)
+        return np.log((counts + 5 * overall) / (counts.sum(axis=1, keepdims=True) + 5))
 
     return (chances(random) - chances(ordinary)).ravel()
 
