@@ -119,7 +119,7 @@ def merge_increment(spark: SparkSession, table: str, increment: DataFrame, commi
     if bounds[0] is None:
         return 0
     try:
-        # Landing ids grow with time, so the id range of an increment overlaps
+        # Where landing ids grow with time, the id range of an increment overlaps
         # few files of the table: the range filter reaches the Parquet scan and
         # row-group statistics skip the rest.
         existing = (spark.read.schema(T.StructType(MESSAGES.fields + [T.StructField("commit", T.StringType())]))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+import secrets
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -32,6 +33,7 @@ import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.session import fresh_work_dir
 from quayside.schema import MESSAGE_COLUMNS
 
 # Functions of this module run inside Python workers; ship them by value so
@@ -169,11 +171,16 @@ def consume_once(client, target: QueueTarget, folder: str, first_id: int, batch_
 
 def ingest(spark: SparkSession, connect: Callable[[QueueTarget], object], targets: list[QueueTarget], folder: str,
            consumers_per_queue: int = 1, batch_rows: int = 10_000, prefetch: int | None = None,
-           idle_seconds: float = 1.0, first_id: int = 1) -> DataFrame:
+           idle_seconds: float = 1.0, max_batches: int | None = None) -> DataFrame:
     """Run competing consumers over ``targets`` as Spark tasks; returns one report row per landed file.
 
-    Delivery ids are ``first_id + consumer * 2**32 + k``: unique across the
-    consumers of one run. ``folder`` must be shared storage every executor can
+    Each consumer takes batch after batch until its queue stays empty for
+    ``idle_seconds``, or until it has landed ``max_batches``. A consumer that finds
+    nothing reports one row without a file. The consumers run once, before this
+    returns: reading the report again takes nothing from the broker.
+
+    The delivery ids of a file count up from a random 62-bit number, so runs,
+    consumers and retried tasks share none. ``folder`` must be shared storage every executor can
     write. The landed files are message-table rows and can be streamed on with
     :func:`quayside.sources.tables.stream_folder`.
     """
@@ -186,16 +193,27 @@ def ingest(spark: SparkSession, connect: Callable[[QueueTarget], object], target
             for consumer in batch.column("id").to_pylist():
                 target = targets[consumer % len(targets)]
                 client = connect(target)
+                landed = 0
                 try:
-                    rows, size, name = consume_once(client, target, folder, first_id + consumer * (1 << 32),
-                                                    batch_rows, prefetch, idle_seconds)
+                    while max_batches is None or landed < max_batches:
+                        rows, size, name = consume_once(client, target, folder, secrets.randbits(62), batch_rows,
+                                                        prefetch, idle_seconds)
+                        if rows or not landed:
+                            yield report(consumer, target, rows, size, name)
+                        if not rows:
+                            break
+                        landed += 1
                 finally:
                     client.close()
-                yield pa.RecordBatch.from_pydict(
-                    {"consumer": [consumer], "broker": [target.broker], "vhost": [target.vhost],
-                     "queue": [target.queue], "messages": [rows], "body_bytes": [size], "file": [name]},
-                    schema=pa.schema([("consumer", pa.int64()), ("broker", pa.string()), ("vhost", pa.string()),
-                                      ("queue", pa.string()), ("messages", pa.int64()),
-                                      ("body_bytes", pa.int64()), ("file", pa.string())]))
-
-    return spark.range(0, n, numPartitions=n).mapInArrow(run, REPORT_SCHEMA)
+
+    def report(consumer: int, target: QueueTarget, rows: int, size: int, name: str | None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {"consumer": [consumer], "broker": [target.broker], "vhost": [target.vhost],
+             "queue": [target.queue], "messages": [rows], "body_bytes": [size], "file": [name]},
+            schema=pa.schema([("consumer", pa.int64()), ("broker", pa.string()), ("vhost", pa.string()),
+                              ("queue", pa.string()), ("messages", pa.int64()),
+                              ("body_bytes", pa.int64()), ("file", pa.string())]))
+
+    path = f"{fresh_work_dir(spark, 'ingest')}/report"
+    spark.range(0, n, numPartitions=n).mapInArrow(run, REPORT_SCHEMA).write.parquet(path)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path)

@@ -23,20 +23,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads. Raises when nothing is there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, root: str, name: str, *,
-                 single_file: bool = True,
                  max_files_per_trigger: int | None = None,
                  max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of table ``name`` below ``root`` with its declared schema.
 
-    ``single_file=True`` streams the one file ``{name}.parquet`` of ``root``;
-    otherwise ``{root}/{name}.parquet`` is a folder and is streamed as such.
+    ``{root}/{name}.parquet`` may be one file or a folder, partitioned or not, as
+    in :func:`read_table`.
     Intake limits are applied per trigger (see :func:`intake_options`).
     """
     reader = spark.readStream.schema(TABLES[name])
     for key, value in intake_options(max_files_per_trigger, max_bytes_per_trigger).items():
         reader = reader.option(key, value)
-    if single_file:
+    if not is_folder(spark, table_path(root, name)):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(table_path(root, name))
 
