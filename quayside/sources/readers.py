@@ -81,7 +81,9 @@ def parse_uri(uri: str) -> tuple[str, str]:
     parts = urlsplit(uri)
     if parts.scheme not in ("amqp", "amqps"):
         raise ValueError("broker URI must use the amqp or amqps scheme")
-    host = parts.hostname or DEFAULT_HOST
+    # Host names are compared byte for byte, so the host keeps its case and an IPv6 address its brackets.
+    place = parts.netloc.rpartition("@")[2]
+    host = (place[:place.index("]") + 1] if place.startswith("[") else place.partition(":")[0]) or DEFAULT_HOST
     try:
         port = parts.port
     except ValueError as err:

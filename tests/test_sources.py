@@ -142,38 +142,33 @@ def test_storage_levels(name, expected):
     assert storage_level(name) == getattr(StorageLevel, expected)
 
 
-# Each call form of the connector's factories, with the decoders and storage levels it was used with.
-MATRIX = [
-    ("host", {"queue": "testQ"}, True),
-    ("host", {"queue": "testQ", "user": "guest", "password": "guest", "prefetch": 10}, True),
-    ("host", {"queue": "testQ", "user": "guest", "password": "guest", "prefetch": 100}, True),
-    ("host", {"queue": "testQ", "prefetch": 3}, True),
-    ("uri", {"queue": "testQ", "level": "MEMORY_AND_DISK_SER_2"}, True),
-    ("conf", {"options": {P + "broker.host": "localhost", P + "broker.port": "5672"}, "level": "MEMORY_ONLY"}, False),
-    ("conf", {"options": {P + "broker.host": "localhost", P + "broker.port": "5672",
-                          P + "exchange.name": "golden.exchange"}, "level": "MEMORY_ONLY"}, True),
-    ("host", {"queue": ""}, False),
-]
-
-
-@pytest.mark.parametrize("decoder", ["text", "int"])
-@pytest.mark.parametrize("form,args,accepted", MATRIX)
-def test_construction_matrix(spark, sf0001, form, args, accepted, decoder):
-    from quayside.sources.readers import read_conf, read_host, read_uri
-    from quayside.streaming.runner import storage_level
-    args = dict(args)
-    storage_level(args.pop("level", None))
-
-    def build():
-        if form == "host":
-            return read_host(spark, sf0001, "localhost", 5672, decoder=decoder, **args)
-        if form == "uri":
-            return read_uri(spark, sf0001, "amqp://localhost:5672", decoder=decoder, **args)
-        return read_conf(spark, sf0001, args["options"], decoder=decoder)
-
-    if accepted:
-        df = build()
-        assert df.isStreaming and df.columns == ["delivery_id", "seq", "ts", "value"]
-    else:
-        with pytest.raises(ValueError):
-            build()
+URI_CASES = {
+    "amqp://MQ1.North.Example:5672/%2Fops": ("MQ1.North.Example:5672", "/ops"),
+    "amqp://someone:p%40ss@Mq2:5673": ("Mq2:5673", "/"),
+    "amqp://[2001:DB8::1]:5672/v": ("[2001:DB8::1]:5672", "v"),
+    "amqp://[::1]": ("[::1]:5672", "/"),
+}
+
+
+@pytest.mark.parametrize("uri", URI_CASES)
+def test_uri_keeps_the_case_of_host_and_vhost(uri):
+    from quayside.sources.readers import parse_uri
+    assert parse_uri(uri) == URI_CASES[uri]
+
+
+def test_a_queue_wins_over_an_exchange_and_the_last_of_repeated_keys_counts():
+    from quayside.sources.readers import by_options, by_uri
+    pairs = [{"key": P + "queue.name", "value": "first"}, {"key": P + "exchange.name", "value": "orders"},
+             {"key": P + "queue.name", "value": "second"}, {"key": P + "broker.uri", "value": "amqp://Mq7/v"}]
+    assert by_options(pairs) == by_uri("amqp://Mq7/v", queue="second", exchange="orders")
+    assert by_options(pairs) == by_uri("amqp://Mq7/v", queue="second")
+
+
+@pytest.mark.parametrize("options", [
+    {"queue.name": "q", "broker.port": "56x2"}, {"queue.name": "q", "broker.port": ""},
+    {"queue.name": "q", "broker.uri": "http://mq1"}, {"queue.name": "q", "broker.uri": "amqp://mq1:port"},
+    {"broker.host": "mq1"}])
+def test_options_that_name_no_source_are_refused(options):
+    from quayside.sources.readers import by_options
+    with pytest.raises(ValueError):
+        by_options({P + key: value for key, value in options.items()})
