@@ -13,6 +13,7 @@ from quayside.llm.sharding import balanced_shards
 from quayside.llm.tables import load, stored
 
 SHARDS = 24
+KEPT_WHOLE = 0.5  # share of tokens that mixing may keep whole, so that it drops little but from oversized sources
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics meet their target shares."""
-    return docs.join(mixed_sample(docs).where("NOT selected").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    dropped = mixed_sample(docs, whole=KEPT_WHOLE).where("NOT selected").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

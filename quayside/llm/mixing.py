@@ -50,7 +50,8 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e
     return fitted.drop("off")
 
 
-def mixed_sample(docs: DataFrame, power: float = 0.9, seed: int = 0, topics: dict[str, str] | None = None) -> DataFrame:
+def mixed_sample(docs: DataFrame, power: float = 0.9, seed: int = 0, topics: dict[str, str] | None = None,
+                 whole: float = 0.0) -> DataFrame:
     """Mark the documents of a sample whose token shares follow flattened targets.
 
     Tokens are words cut at spaces. For each of source, language and topic, the
@@ -62,6 +63,11 @@ def mixed_sample(docs: DataFrame, power: float = 0.9, seed: int = 0, topics: dic
     kept whole: the largest sample without repeats. The draw is a hash of
     ``doc_id`` and ``seed``, so reruns agree.
 
+    One rare combination can make that sample small. ``whole`` trims such weights:
+    the scarcest combinations, up to this share of all tokens, are kept whole
+    although their targets ask for more, and the rest is drawn that much more
+    often. Shares then lean from the targets towards the natural ones.
+
     Needs ``doc_id``, ``text``, ``source`` and ``lang``; other columns are
     ignored. NULL source or language counts as a value of its own, written
     ``(none)``. Returns one row per input row: ``doc_id``, ``source``, ``lang``,
@@ -76,8 +82,8 @@ def mixed_sample(docs: DataFrame, power: float = 0.9, seed: int = 0, topics: dic
     cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mixing")
     fitted = raked(cells, {m: flattened_targets(cells, m, power) for m in MARGINS})
     rate = F.col("weight") / F.col("tokens")
-    most = fitted.agg(F.max(rate)).first()[0]
-    rates = fitted.select(*MARGINS, (rate / F.lit(most or 1.0)).alias("probability"))
+    most = fitted.where("tokens > 0").agg(F.percentile(rate, F.lit(1.0 - whole), F.col("tokens"))).first()[0]
+    rates = fitted.select(*MARGINS, F.least(rate / F.lit(most or 1.0), F.lit(1.0)).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return rows.join(rates, list(MARGINS)).select(
         "doc_id", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("selected"))
