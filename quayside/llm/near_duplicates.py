@@ -7,18 +7,19 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from quayside.llm.components import connected_components
 from quayside.llm.tables import load, stored
-from quayside.llm.text_arrays import WORD_FACTORS, mixed, shingle_sets
+from quayside.llm.text_arrays import WORD_FACTORS, mixed, runs_of_texts, shingle_sets
 from quayside.operators.common import broadcast_if_small
 
 BITMAP_LONGS = 8
-LEADERS = 3  # leaders that a group of copies is spread over in each round
-LEADER_ROUNDS = 2  # rounds before what is still apart is compared pair by pair
+LEADERS = (3, 12)  # leaders of a group of copies, round by round, before what is still apart is compared pair by pair
+BLOCK = 128  # members of a tile that are compared at once with as many others
 LOST_LINKS = 1e-13  # accepted chance that a true link shares no tile
 
 
@@ -99,9 +100,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     exactly.
 
     First, every node is compared with the leaders of its tiles, and what links
-    is merged; other leaders follow while that finds links. Only pairs that are
-    still apart are then compared with each other, so a large group of copies never becomes all its pairs. The result equals
-    the comparison of all pairs, but for a chance below 1e-13 per link.
+    is merged. More leaders follow, from the largest group of each tile, for the
+    nodes outside it. Only pairs that are still apart are then compared with each
+    other, so a large group of copies never becomes all its pairs. The result
+    equals the comparison of all pairs, but for a chance below 1e-13 per link.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns one row
     per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
@@ -123,9 +125,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                      .distinct(), "near_duplicates")
     about = rows.where("n > 1").select("set_id", "n", "bits", "doc_id").dropDuplicates(["set_id"])
     undecided, links = members.withColumn("root", F.col("set_id")), None
-    for turn in range(LEADER_ROUNDS):
-        leaders = undecided.groupBy("key", "band").agg(F.min(F.struct(
-            F.xxhash64("set_id", F.pmod("key", F.lit(LEADERS)), F.lit(turn)).alias("draw"), "set_id", "root")).alias("lead"))
+    for count in LEADERS:
+        draw = F.xxhash64("set_id", F.pmod("key", F.lit(count)), F.lit(count))
+        leaders = (undecided.groupBy("key", "band", "root").agg(
+                       F.count("*").alias("held"), F.max(F.struct(draw.alias("draw"), "set_id")).alias("drawn"))
+                   .groupBy("key", "band").agg(F.max(F.struct("held", "drawn.draw", "drawn.set_id", "root")).alias("lead")))
         found = _linked(undecided.join(leaders, ["key", "band"]).where("root != lead.root")
                         .select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")), about, docs, size, percent)
         none = found.isEmpty()
@@ -135,9 +139,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         root = connected_components(links, "near_duplicates")
         undecided = _undecided(members, root)
     apart = undecided.join(about.select("set_id", "bits"), "set_id")
-    pairs = (apart.alias("l").join(apart.alias("r"), ["key", "band"])
-             .where((F.col("l.set_id") > F.col("r.set_id")) & (F.col("l.root") != F.col("r.root")) & _may_link(percent))
-             .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")))
+    pairs = _close_pairs(apart.withColumn("home", band), percent)
     root = connected_components(links.union(_linked(pairs, about, docs, size, percent)), "near_duplicates")
     first = root.join(nodes, root.node == nodes.set_id).groupBy("root").agg(F.min("first_doc").alias("component"))
     home = root.join(first, "root").select(F.col("node").alias("set_id"), "component")
@@ -146,12 +148,65 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _compared(percent: int):
+    """A column function: two blocks of one tile to the pairs in them that lengths and bitmaps do not rule out."""
+    kind = pa.struct([("a", pa.int64()), ("b", pa.int64())])
+
+    @F.arrow_udf("array<struct<a:long,b:long>>")
+    def compared(band: pa.Array, same: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        band, same = band.to_numpy(), same.to_numpy(zero_copy_only=False)
+        (l_at, l), (r_at, r) = _columns(left), _columns(right)
+        width = np.diff(r_at)
+        ends = np.concatenate([[0], np.cumsum(np.diff(l_at) * width)])
+        found = [np.zeros((3, 0), np.int64)]
+        for first, last in runs_of_texts(ends, 4 * BLOCK ** 2):
+            row = np.repeat(np.arange(first, last), np.diff(ends[first:last + 1]))
+            i, j = np.divmod(np.arange(ends[first], ends[last]) - ends[row], width[row])
+            i, j = i + l_at[row], j + r_at[row]
+            n, m = l["n"][i], r["n"][j]
+            keep = ((l["root"][i] != r["root"][j]) & (~same[row] | (l["set_id"][i] > r["set_id"][j]))
+                    & (np.maximum(l["home"][i], r["home"][j]) == band[row])
+                    & (np.minimum(n, m) * 100 >= np.maximum(n, m) * percent))
+            row, i, j, both = row[keep], i[keep], j[keep], (n + m)[keep]
+            most = (both - np.bitwise_count(l["bits"][i] ^ r["bits"][j]).sum(axis=1, dtype=np.int64)) // 2
+            keep = most * 100 >= (both - most) * percent
+            found.append(np.stack([row[keep], l["set_id"][i[keep]], r["set_id"][j[keep]]]))
+        row, a, b = np.concatenate(found, axis=1)
+        at = np.searchsorted(row, np.arange(len(band) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(at), pa.StructArray.from_arrays([pa.array(a), pa.array(b)], fields=list(kind)))
+
+    return compared
+
+
+def _columns(blocks: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Where each block's members start (and the last end), and the members' columns."""
+    sizes, flat = blocks.value_lengths().to_numpy(), blocks.flatten()
+    columns = {name: flat.field(name).to_numpy() for name in ("set_id", "root", "n", "home")}
+    columns["bits"] = pc.list_flatten(flat.field("bits")).to_numpy().view(np.uint64).reshape(-1, BITMAP_LONGS)
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), columns
+
+
+def _close_pairs(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` within a tile that are in different components and may link.
+
+    A tile is cut into blocks of about ``BLOCK`` members, and blocks meet blocks,
+    so a tile of any size is spread over tasks.
+    A pair is reported in one of the two bands that it may share.
+    """
+    blocks = (apart.withColumn("block", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("held") / BLOCK)))
+              .groupBy("key", "band", "block")
+              .agg(F.collect_list(F.struct("set_id", "root", "n", "home", "bits")).alias("members")))
+    blocks = stored(blocks, "near_duplicates")
+    return (blocks.alias("l").join(blocks.alias("r"), ["key", "band"]).where("l.block <= r.block")
+            .select(F.inline(_compared(percent)("band", F.expr("l.block = r.block"), "l.members", "r.members"))))
+
+
 def _undecided(members: DataFrame, root: DataFrame) -> DataFrame:
-    """The members of tiles in which more than one component is left, with their components."""
+    """The members of tiles in which more than one component is left, with their components and the tile's count."""
     now = (members.join(root, members.set_id == root.node, "left")
            .select("key", "band", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
-    several = (now.groupBy("key", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-               .where("low != high").select("key", "band"))
+    several = (now.groupBy("key", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
+               .where("low != high").select("key", "band", "held"))
     return stored(now.join(several, ["key", "band"]), "near_duplicates")
 
 
