@@ -132,10 +132,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                    .groupBy("key", "band").agg(F.max(F.struct("held", "drawn.draw", "drawn.set_id", "root")).alias("lead")))
         found = _linked(undecided.join(leaders, ["key", "band"]).where("root != lead.root")
                         .select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")), about, docs, size, percent)
-        none = found.isEmpty()
         links = found if links is None else links.union(found)
-        if none:
-            break
         root = connected_components(links, "near_duplicates")
         undecided = _undecided(members, root)
     apart = undecided.join(about.select("set_id", "bits"), "set_id")
