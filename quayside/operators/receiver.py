@@ -33,8 +33,8 @@ def log_lines(log: DataFrame) -> DataFrame:
 
 
 def redact_receiver_log(log: DataFrame) -> DataFrame:
-    return log_lines(log).select("log_id", "ts", "stream_id", "level", "event",
-                                 redact("message").alias("message"))
+    """One redacted row per log_id. Texts are redacted before rows are shuffled, so no shuffle file holds a password."""
+    return log_lines(log.select("log_id", "ts", "stream_id", "level", "event", redact("message").alias("message")))
 
 
 def receiver_restart_counts(log: DataFrame) -> DataFrame:

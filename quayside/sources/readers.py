@@ -14,10 +14,11 @@ stream and reading as a batch give the same rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.options import (DEFAULT_HOST, DEFAULT_PORT, DEFAULT_TLS_PORT, DEFAULT_VHOST,
@@ -27,6 +28,8 @@ from quayside.operators.common import on_exchange, on_queue
 
 log = logging.getLogger(__name__)
 
+Decoder = str | Callable[[str], Column]  # "binary", "text", "int", or a checked decoder of the caller
+
 
 @dataclass(frozen=True)
 class Source:
@@ -130,12 +133,13 @@ def by_options(options, since=None) -> Source:
     return _pick(broker, vhost, get("queue.name"), get("exchange.name"), get("prefetch.count"), since)
 
 
-def read_source(messages: DataFrame, source: Source, decoder: str = "binary",
+def read_source(messages: DataFrame, source: Source, decoder: Decoder = "binary",
                 on_error: str = "quarantine") -> DataFrame:
     """Rows of ``source`` as ``delivery_id, seq, ts, value`` with the body decoded by ``decoder``.
 
     ``binary`` keeps the body bytes; ``text`` decodes UTF-8 with replacement;
-    ``int`` yields 32-bit integers. With ``on_error="quarantine"`` undecodable
+    ``int`` yields 32-bit integers; a function of your own goes through
+    :func:`quayside.functions.decoders.checked_decoder`. With ``on_error="quarantine"`` undecodable
     rows are left out (see :func:`split_decoded` for the quarantine side); with
     ``on_error="fail"`` the first undecodable body fails the query once, with
     its delivery id and reason, instead of looping on it.
@@ -145,29 +149,30 @@ def read_source(messages: DataFrame, source: Source, decoder: str = "binary",
         return rows.select("delivery_id", "seq", "ts", F.col("body").alias("value"))
     if decoder == "text":
         return rows.select("delivery_id", "seq", "ts", decode_text("body").alias("value"))
-    if decoder == "int" and on_error == "fail":
-        checked = with_int_decoding(rows)
+    if decoder != "int" and not callable(decoder):
+        raise ValueError(f"unknown decoder {decoder!r}")
+    if on_error == "fail":
         failure = F.raise_error(F.concat(F.lit("undecodable body in delivery "),
                                          F.col("delivery_id").cast("string"), F.lit(": "), F.col("error")))
-        return checked.select("delivery_id", "seq", "ts",
-                              F.when(F.col("error").isNull(), F.col("value"))
-                              .otherwise(failure.cast("int")).alias("value"))
-    if decoder == "int":
-        good, _ = split_decoded(rows)
-        return good.select("delivery_id", "seq", "ts", "value")
-    raise ValueError(f"unknown decoder {decoder!r}")
+        return with_decoding(rows, decoder).select(
+            "delivery_id", "seq", "ts", F.when(F.col("error").isNull(), F.col("value")).otherwise(failure).alias("value"))
+    good, _ = split_decoded(rows, decoder)
+    return good.select("delivery_id", "seq", "ts", "value")
 
 
-def with_int_decoding(rows: DataFrame) -> DataFrame:
-    """Adds ``value`` (int or NULL), ``error`` (reason or NULL) and ``quarantined``."""
-    return (rows.withColumn("value", decode_int("body"))
-            .withColumn("error", int_decode_error("body"))
-            .withColumn("quarantined", F.col("error").isNotNull()))
+def with_decoding(rows: DataFrame, decoder: Decoder = "int") -> DataFrame:
+    """Adds ``value`` (decoded or NULL), ``error`` (reason or NULL) and ``quarantined``."""
+    if callable(decoder):
+        rows = (rows.withColumn("decoded", decoder("body")).withColumn("value", F.col("decoded.value"))
+                .withColumn("error", F.col("decoded.error")).drop("decoded"))
+    else:
+        rows = rows.withColumn("value", decode_int("body")).withColumn("error", int_decode_error("body"))
+    return rows.withColumn("quarantined", F.col("error").isNotNull())
 
 
-def split_decoded(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_decoded(rows: DataFrame, decoder: Decoder = "int") -> tuple[DataFrame, DataFrame]:
     """Good rows and quarantined rows (with their body and reason). Together they equal the input."""
-    decoded = with_int_decoding(rows)
+    decoded = with_decoding(rows, decoder)
     return decoded.where(~F.col("quarantined")), decoded.where(F.col("quarantined"))
 
 
@@ -184,20 +189,20 @@ def _limits(source: Source) -> dict:
 
 def read_host(spark, root: str, host: str, port, queue: str | None = None, exchange: str | None = None,
               user: str | None = None, password: str | None = None, prefetch=0, since=None,
-              decoder: str = "text", streaming: bool = True, on_error: str = "quarantine") -> DataFrame:
+              decoder: Decoder = "text", streaming: bool = True, on_error: str = "quarantine") -> DataFrame:
     """A queue or exchange subscription named by host and port, decoded by ``decoder``."""
     src = by_host(host, port, queue, exchange, user, password, prefetch, since)
     return read_source(_open(spark, root, streaming, **(_limits(src) if streaming else {})), src, decoder, on_error)
 
 
 def read_uri(spark, root: str, uri: str, queue: str | None = None, exchange: str | None = None, prefetch=0,
-             since=None, decoder: str = "text", streaming: bool = True, on_error: str = "quarantine") -> DataFrame:
+             since=None, decoder: Decoder = "text", streaming: bool = True, on_error: str = "quarantine") -> DataFrame:
     """A queue or exchange subscription named by a broker URI, decoded by ``decoder``."""
     src = by_uri(uri, queue, exchange, prefetch, since)
     return read_source(_open(spark, root, streaming, **(_limits(src) if streaming else {})), src, decoder, on_error)
 
 
-def read_conf(spark, root: str, options, since=None, decoder: str = "text", streaming: bool = True,
+def read_conf(spark, root: str, options, since=None, decoder: Decoder = "text", streaming: bool = True,
               on_error: str = "quarantine") -> DataFrame:
     """A queue or exchange subscription named by an option map, decoded by ``decoder``."""
     src = by_options(options, since)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from quayside.functions.text import words_of
 from quayside.functions.time import batch_start
 from quayside.operators.common import body_bytes
-from quayside.sources.readers import with_int_decoding
+from quayside.sources.readers import with_decoding
 from quayside.streaming.runner import batch_path, read_batches, write_batch
 
 WORD_COUNTS = T.StructType([
@@ -174,7 +174,7 @@ def int_decode_writer(good_out: str, quarantine_out: str, sums_out: str | None =
     good values are written as well.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = with_int_decoding(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = with_decoding(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(decoded.where(~F.col("quarantined"))
                         .select("delivery_id", "ts", "value", "quarantined", "error"), good_out, batch_id)

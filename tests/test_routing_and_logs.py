@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import routing as RT
 from quayside.operators.delivery import out_of_order_arrivals, seq_gaps_per_producer
-from quayside.operators.receiver import redact
+from quayside.operators.receiver import redact, redact_receiver_log
 from quayside.schema import BINDINGS
 from tests.builders import T0, messages_df
 
@@ -95,3 +95,9 @@ def test_subscription_backlog_loss_on_built_rows(spark):
                                for t in (0.5, 1.5, 2.5, 3.5, 5.5, 7)])
     r = subscription_backlog_loss(log, configs, msgs).collect()
     assert [(x["stream_id"], x["downtimes"], x["lost"]) for x in r] == [(1, 2, 3)]
+
+
+def test_log_texts_are_redacted_before_they_are_shuffled(spark):
+    log = spark.createDataFrame([], "log_id long, ts timestamp, stream_id string, level string, event string, message string")
+    plan = redact_receiver_log(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("regexp_replace")
