@@ -82,10 +82,11 @@ def approx_distinct_words(messages: DataFrame, by: list[str], lg_config_k: int =
     keeps small sets as an exact list of hash coupons, so small groups come out
     exact, and large ones within about 1%. Sketches skip empty strings, so each
     word is tagged with a one-character prefix: the empty word still counts.
+    A group whose texts hold no word has a row with 0 and 0.
     """
     tagged = F.concat(F.lit("w"), F.col("word"))
-    return (words(messages, *by).groupBy(*by)
-            .agg(F.count(F.lit(1)).alias("words"),
+    return (messages.select(*by, F.explode_outer(words_of("body")).alias("word")).groupBy(*by)
+            .agg(F.count("word").alias("words"),
                  F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_config_k)).alias("distinct_est")))
 
 

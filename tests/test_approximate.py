@@ -7,8 +7,10 @@ import datetime as dt
 import math
 
 from quayside.functions.decoders import parse_telemetry
+from quayside.operators.words import approx_distinct_words
 from quayside.plans import reports, streams, words
 from quayside.sources.tables import read_table
+from tests.builders import messages_df
 
 QUEUE = ("broker", "vhost", "queue")
 
@@ -66,6 +68,12 @@ def test_distinct_word_estimates_within_five_percent(spark, sf001):
         assert abs(r["distinct_est"] - distinct) <= 0.05 * distinct, r
 
 
+def test_queues_without_words_are_kept(spark):
+    rows = messages_df(spark, [{"queue": "blank", "body": "   "}, {"queue": "said", "body": "a b a"}])
+    got = {tuple(r) for r in approx_distinct_words(rows, ["queue"]).collect()}
+    assert got == {("blank", 0, 0), ("said", 3, 2)}
+
+
 def test_device_summary_matches_python(spark, sf001):
     rows = (read_table(spark, sf001, "messages")
             .where("exchange = 'telemetry.device.reading' AND queue IS NULL")
