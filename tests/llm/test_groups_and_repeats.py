@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from quayside.llm import near_duplicates
 from quayside.llm.near_duplicates import similar_groups
 from quayside.llm.repeats import SPAN, repeated_bytes_cut
 
@@ -47,8 +48,9 @@ def brute_groups(texts: dict[int, str | None], size: int, percent: int) -> dict[
     return {i: (len(sets[i]), find(i)) for i in texts}
 
 
-@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
-def test_groups_equal_brute_force(spark, size, percent):
+@pytest.mark.parametrize("size,percent,block", [(4, 85, 128), (5, 80, 128), (4, 85, 7)])
+def test_groups_equal_brute_force(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(size)
     base, line = invented(rng, 150), " ".join(invented(rng, 40))
     texts: dict[int, str | None] = {0: None, 1: "", 2: " \n\t", 3: "One", 4: "one", 5: "ONE two", 6: "É é", 7: "é é"}
