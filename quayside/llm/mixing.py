@@ -23,50 +23,78 @@ def topic_of(text: Column, topics: dict[str, str] | None = None) -> Column:
     return F.coalesce(*(F.when(text.rlike(pattern), F.lit(name)) for name, pattern in signs), F.lit("prose"))
 
 
-def flattened_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
-    """Target token shares of one margin: natural shares raised to ``power``, then scaled to 1."""
-    shares = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("raised"))
-    whole = shares.agg(F.sum("raised")).first()[0]
-    return shares.select(margin, (F.col("raised") / F.lit(whole or 1.0)).alias("target"))
+def word_count(text: Column) -> Column:
+    """Words of a text, cut at spaces; at least 1."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long")
 
 
-def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, rounds: int = 50) -> DataFrame:
+def flattened_targets(cells: DataFrame, margin: str, power: float, fixed: dict[str, float] | None = None) -> DataFrame:
+    """Target token shares of one margin: natural shares raised to ``power``, then scaled to 1.
+
+    Values in ``fixed`` get the share given there, and the others divide what is left.
+    """
+    fixed = fixed or {}
+    if min(fixed.values(), default=0) < 0 or sum(fixed.values()) > 1 + 1e-9:
+        raise ValueError(f"target shares of {margin} must not be negative or exceed 1 in all")
+    given = F.coalesce(*(F.when(F.col(margin) == v, F.lit(float(share))) for v, share in fixed.items()), F.lit(None).cast("double"))
+    shares = (cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("raised"))
+              .withColumn("given", given))
+    taken, others = shares.agg(F.sum("given"), F.sum(F.when(F.col("given").isNull(), F.col("raised")))).first()
+    left = max(0.0, 1 - (taken or 0.0)) / (others or 1.0)
+    whole = (taken or 0.0) + left * (others or 0.0)  # under 1 where listed values are missing or the only ones
+    return shares.select(margin, (F.coalesce("given", F.col("raised") * left) / F.lit(whole or 1.0)).alias("target"))
+
+
+def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, rounds: int = 50,
+          size: float | None = None) -> DataFrame:
     """Iterative proportional fitting of ``cells(*margins, tokens)``: adds ``weight``, the fitted share of each cell.
 
     Every round scales the cells of each margin value to its target, margin by
     margin, until no sum is off by more than ``tolerance`` of its target.
+
+    With ``size``, ``weight`` is the number of tokens to draw, ``size`` in all and
+    never more than the cell has: a cell that is used up counts with its tokens,
+    and the others of its margins make up for it. Where the targets cannot be
+    met with so many tokens, ``size`` falls by a twentieth every ten rounds.
     """
+    drawn = F.col("weight") if size is None else F.least("weight", F.col("tokens").cast("double"))
     fitted = stored(cells.withColumn("weight", F.col("tokens").cast("double")), "mixing")
-    for _ in range(rounds):
+    for done in range(1, rounds + 1):
         fitted = fitted.withColumn("off", F.lit(0.0))
         for margin, target in targets.items():
-            scale = (fitted.groupBy(margin).agg(F.sum("weight").alias("sum"))
-                     .join(target, margin).select(margin, (F.col("target") / F.col("sum")).alias("scale")))
+            wanted = F.col("target") * F.lit(1.0 if size is None else size)
+            scale = (fitted.groupBy(margin).agg(F.sum(drawn).alias("sum"))
+                     .join(target, margin).select(margin, F.coalesce(F.try_divide(wanted, "sum"), F.lit(1.0)).alias("scale")))
             fitted = (fitted.join(scale, margin).withColumn("weight", F.col("weight") * F.col("scale"))
                       .withColumn("off", F.greatest("off", F.abs(F.col("scale") - 1))).drop("scale"))
         fitted = stored(fitted, "mixing")
         if (fitted.agg(F.max("off")).first()[0] or 0) <= tolerance:
             break
-    return fitted.drop("off")
+        if size is not None and done % 10 == 0:
+            size *= 0.95
+    return fitted.withColumn("weight", drawn).drop("off")
 
 
 def mixed_sample(docs: DataFrame, power: float = 0.9, seed: int = 0, topics: dict[str, str] | None = None,
-                 whole: float = 0.0) -> DataFrame:
-    """Mark the documents of a sample whose token shares follow flattened targets.
+                 whole: float = 0.0, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+    """Mark the documents of a sample whose token shares meet targets.
 
     Tokens are words cut at spaces. For each of source, language and topic, the
     target shares are the natural shares raised to ``power`` (1 keeps them, 0
     makes them equal), so a source that holds much of the corpus gives way to
-    the others. Iterative proportional fitting finds the token weight of every
-    combination that meets all three. A document is drawn with its
-    combination's weight per token, scaled so that the scarcest combination is
-    kept whole: the largest sample without repeats. The draw is a hash of
-    ``doc_id`` and ``seed``, so reruns agree.
-
-    One rare combination can make that sample small. ``whole`` trims such weights:
-    the scarcest combinations, up to this share of all tokens, are kept whole
-    although their targets ask for more, and the rest is drawn that much more
-    often. Shares then lean from the targets towards the natural ones.
+    the others. ``targets`` sets shares outright, as in ``{"source": {"web":
+    0.3}}``; values not listed divide the rest. Iterative proportional fitting
+    finds the token weight of every combination that meets all three. A document
+    is drawn with its combination's weight per token, scaled so that the scarcest
+    combination is kept whole. The draw is a hash of ``doc_id`` and ``seed``, so
+    reruns agree.
+
+    One rare combination can make that sample small. With ``whole``, the scarcest
+    combinations, up to about this share of all tokens, may be used up, and
+    others of the same source, language or topic are drawn more often in their
+    place: a larger sample that meets the same targets. It is made smaller only
+    as far as the targets need it.
 
     Needs ``doc_id``, ``text``, ``source`` and ``lang``; other columns are
     ignored. NULL source or language counts as a value of its own, written
@@ -75,14 +103,19 @@ def mixed_sample(docs: DataFrame, power: float = 0.9, seed: int = 0, topics: dic
     gives an empty result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    words = (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long")
     rows = stored(docs.select(
         "doc_id", *(F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in ("source", "lang")),
-        topic_of(text, topics).alias("topic"), words.alias("tokens")), "mixing")
+        topic_of(text, topics).alias("topic"), word_count(text).alias("tokens")), "mixing")
     cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mixing")
-    fitted = raked(cells, {m: flattened_targets(cells, m, power) for m in MARGINS})
+    shares = {m: stored(flattened_targets(cells, m, power, (targets or {}).get(m)), "mixing") for m in MARGINS}
+    fitted = raked(cells, shares)
     rate = F.col("weight") / F.col("tokens")
     most = fitted.where("tokens > 0").agg(F.percentile(rate, F.lit(1.0 - whole), F.col("tokens"))).first()[0]
+    if whole and most:
+        # No value of a margin can give more tokens than it has.
+        room = [cells.groupBy(m).agg(F.sum("tokens").alias("sum")).join(t, m).agg(F.min(F.try_divide("sum", "target"))).first()[0]
+                for m, t in shares.items()]
+        fitted, most = raked(cells, shares, 1e-3, size=min(1 / most, *(r for r in room if r))), 1.0
     rates = fitted.select(*MARGINS, F.least(rate / F.lit(most or 1.0), F.lit(1.0)).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return rows.join(rates, list(MARGINS)).select(
