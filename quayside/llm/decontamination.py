@@ -11,55 +11,95 @@ from quayside.operators.common import broadcast_if_small
 WINDOW = 5
 COVERED = 0.8        # share of an item's windows that marks a document
 VERBATIM = 16        # or so many windows, for long items quoted in part
+REACH = 4 * WINDOW   # tokens between two matches of one passage, where words were added or left out
 UNITS = ("mm cm m km kg g mg lb lbs oz l ml s ms min h hr hours minutes seconds days weeks years "
          "percent dollars euros cents usd eur gbp miles feet inches meters metres litres liters").split()
 
-# A capital after a lower-case letter, digit or comma and a space starts a name; at a sentence start it says nothing.
+# A capital after a lower-case letter, digit or comma and a space starts a name; at a sentence start it may be one.
 _NAME_AT = r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})"
-_TOKEN = r"\x01?\p{L}+|\p{N}+(?:[.,]\p{N}+)*|%"
+_TOKEN = r"\x01\p{L}+(?: \x01\p{L}+)*|\p{L}+|\p{N}+(?:[.,]\p{N}+)*|%"
 
 
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, _NAME_AT, "\x01"), F.lit(_TOKEN), F.lit(0))
 
 
-def _template(token: Column) -> Column:
-    """A token's typed placeholder, or the lower-cased word itself."""
+def _template(token: Column, starts: bool = False) -> Column:
+    """A token's typed placeholder, or the lower-cased word itself; with ``starts``, capitalised words are names anywhere."""
     head, word = F.substring(token, 1, 1), F.lower(token)
+    kept = F.when(token.rlike(r"^\p{Lu}\p{Ll}"), F.lit("<name>")).otherwise(word) if starts else word
     return (F.when(head == "\x01", F.lit("<name>")).when(head.between("0", "9"), F.lit("<number>"))
-            .when((head == "%") | word.isin(UNITS), F.lit("<unit>")).otherwise(word))
+            .when((head == "%") | word.isin(UNITS), F.lit("<unit>")).otherwise(kept))
 
 
 def template_windows(rows: DataFrame, key: str, size: int = WINDOW) -> DataFrame:
-    """``(key, at, window, t0, t1, ...)``: each run of ``size`` template tokens as a hash, and the tokens themselves.
+    """``(key, at, window, plain, t0, t1, ...)``: each run of ``size`` template tokens as a hash, and the tokens themselves.
 
-    Texts with fewer tokens, and NULL texts, have no window.
+    A run with a capitalised word at a sentence start comes twice: with the word
+    itself (``plain``), and with a name in its place. Texts with fewer tokens, and
+    NULL texts, have no window.
     """
     def shifted(column: str, letter: str) -> list[Column]:
         return [F.slice(column, i + 1, F.greatest(F.size(column) - i, F.lit(0))).alias(f"{letter}{i}") for i in range(size)]
 
+    def joined(letter: str) -> Column:
+        return F.xxhash64(*(F.col(f"w.{letter}{i}") for i in range(size)))
+
+    tokens = [f"t{i}" for i in range(size)]
     return (rows.select(key, _tokens(F.col("text")).alias("tokens"))
-            .select(key, "tokens", F.transform("tokens", lambda x: F.xxhash64(_template(x))).alias("hashes"))
-            .select(key, F.posexplode(F.arrays_zip(*shifted("hashes", "h"), *shifted("tokens", "t"))).alias("at", "w"))
+            .select(key, "tokens", F.transform("tokens", lambda x: F.xxhash64(_template(x))).alias("hashes"),
+                    F.transform("tokens", lambda x: F.xxhash64(_template(x, starts=True))).alias("names"))
+            .select(key, F.posexplode(F.arrays_zip(*shifted("hashes", "h"), *shifted("names", "n"), *shifted("tokens", "t")))
+                    .alias("at", "w"))
             .where(F.col(f"w.h{size - 1}").isNotNull())
-            .select(key, "at", F.xxhash64(*(F.col(f"w.h{i}") for i in range(size))).alias("window"),
-                    *(F.col(f"w.t{i}") for i in range(size))))
+            .select(key, "at", joined("h").alias("first"), *(F.col(f"w.{t}") for t in tokens),
+                    F.explode(F.array_distinct(F.array(joined("h"), joined("n")))).alias("window"))
+            .select(key, "at", "window", (F.col("window") == F.col("first")).alias("plain"), *tokens))
 
 
 def _slots(tokens: list[str]) -> Column:
     """The lower-cased words behind a window's placeholders, empty where the template keeps the word."""
-    return F.array(*(F.when(_template(F.col(t)).startswith("<"), F.lower(t)).otherwise(F.lit("")) for t in tokens))
+    return F.array(*(F.when(_template(F.col(t), starts=True).startswith("<"), F.lower(t)).otherwise(F.lit("")) for t in tokens))
+
+
+def _longest_chain(matches: Column) -> Column:
+    """``(n, at, item_at, slots)`` of the longest chain in ``matches(at, item_at, slots)``, which are sorted.
+
+    Along a chain, both places rise by at most ``REACH`` from match to match, and
+    each slot value of the item stands for one value of the document.
+    """
+    chain = "struct<n:int,at:int,item_at:int,slots:array<struct<asked:string,given:string>>>"
+
+    def clash(a: Column, b: Column) -> Column:
+        return F.exists(a, lambda x: F.exists(b, lambda y: (x["asked"] == y["asked"]) & (x["given"] != y["given"])))
+
+    def extended(state: Column, match: Column) -> Column:
+        before = F.array_max(F.filter(state["open"], lambda c: (
+            (c["at"] < match["at"]) & (c["item_at"] < match["item_at"]) & (match["item_at"] - c["item_at"] <= REACH)
+            & ~clash(match["slots"], c["slots"]))))
+        grown = F.transform(F.array(before), lambda c: F.struct(
+            (F.coalesce(c["n"], F.lit(0)) + 1).alias("n"), match["at"].alias("at"), match["item_at"].alias("item_at"),
+            F.coalesce(F.array_union(c["slots"], match["slots"]), match["slots"]).alias("slots")).cast(chain))
+        near = F.filter(state["open"], lambda c: match["at"] - c["at"] <= REACH)
+        return F.transform(grown, lambda c: F.struct(
+            F.when(state["best"]["n"] >= c["n"], state["best"]).otherwise(c).alias("best"),
+            F.concat(near, F.array(c)).alias("open")).cast(f"struct<best:{chain},open:array<{chain}>>"))[0]
+
+    start = F.struct(F.lit(None).cast(chain).alias("best"), F.array().cast(f"array<{chain}>").alias("open"))
+    return F.aggregate(matches, start.cast(f"struct<best:{chain},open:array<{chain}>>"), extended, lambda state: state["best"])
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, covered: float = COVERED,
                  verbatim: int = VERBATIM) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains, word for word or with other slot values.
 
-    Texts become templates: numbers, units and names inside sentences turn into
-    typed placeholders, other words are lower-cased, punctuation goes. Windows
-    of ``size`` template tokens are hash-joined. Matches count only along one
-    alignment of item and document, and only if each slot value of the item
-    stands for one value of the document throughout. A pair is reported when
+    Texts become templates: numbers, units and names turn into typed placeholders
+    (a name of several words into one), other words are lower-cased, punctuation
+    goes. A capitalised word at a sentence start matches as itself or as a name.
+    Windows of ``size`` template tokens are hash-joined. Matches count along one
+    alignment of item and document, or along a chain of them in the order of both
+    texts, where words were added or left out; and only if each slot value of the
+    item stands for one value of the document throughout. A pair is reported when
     ``covered`` of the item's windows match so, or ``verbatim`` windows.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
@@ -73,23 +113,35 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, cove
     tokens = [f"t{i}" for i in range(size)]
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
     asked = broadcast_if_small(items.select("item_id", F.col("at").alias("item_at"), "window",
-                                            _slots(tokens).alias("asked")))
+                                            F.col("plain").alias("item_plain"), _slots(tokens).alias("asked")))
     found = stored(template_windows(docs.select("doc_id", "text"), "doc_id", size).join(asked, "window")
                    .select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "asked",
-                           _slots(tokens).alias("given")), "decontamination")
-    place = ["doc_id", "item_id", "shift"]
-    values = (found.where(F.exists("asked", lambda x: x != ""))
+                           F.array(*(F.lower(t) for t in tokens)).alias("given"),
+                           (F.col("plain") & F.col("item_plain")).alias("plain")), "decontamination")
+    pair, place = ["doc_id", "item_id"], ["doc_id", "item_id", "shift"]
+    enough = (F.col("matched") >= F.col("windows") * covered) | (F.col("matched") >= verbatim)
+    values = (found.where(F.col("plain") & F.exists("asked", lambda x: x != ""))
               .select(*place, F.inline(F.arrays_zip("asked", "given"))).where("asked != ''"))
     slots = (values.groupBy(*place, "asked").agg(F.min("given").alias("low"), F.max("given").alias("high"))
              .groupBy(*place).agg(F.max(F.col("low") != F.col("high")).alias("clash"),
                                   F.max(F.col("low") != F.col("asked")).alias("reworded")))
-    runs = found.groupBy(*place).agg(F.countDistinct("item_at").alias("matched"))
-    return (runs.join(slots, place, "left").where(~F.coalesce("clash", F.lit(False)))
-            .join(sizes, "item_id")
-            .where((F.col("matched") >= F.col("windows") * covered) | (F.col("matched") >= verbatim))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max("matched").alias("matched"), F.max("windows").alias("windows"),
-                 F.min(F.coalesce("reworded", F.lit(False))).alias("reworded")))
+    runs = found.where("plain").groupBy(*place).agg(F.countDistinct("item_at").alias("matched"))
+    aligned = stored(runs.join(slots, place, "left").where(~F.coalesce("clash", F.lit(False)))
+                     .join(sizes, "item_id").where(enough).groupBy(*pair)
+                     .agg(F.max("matched").alias("matched"), F.max("windows").alias("windows"),
+                          F.min(F.coalesce("reworded", F.lit(False))).alias("reworded")), "decontamination")
+
+    # An alignment whose slots clash is another text of the same make, also as part of a chain.
+    likely = (found.groupBy(*pair).agg(F.countDistinct("item_at").alias("matched")).join(sizes, "item_id").where(enough)
+              .join(aligned, pair, "left_anti").select(*pair, "windows"))
+    used = F.filter(F.arrays_zip("asked", "given"), lambda x: x["asked"] != "")
+    matches = F.struct((F.col("shift") + F.col("item_at")).alias("at"), "item_at", used.alias("slots"))
+    chained = (found.join(likely, pair).join(slots.where("clash"), place, "left_anti")
+               .groupBy(*pair, "windows").agg(F.array_sort(F.collect_set(matches)).alias("matches"))
+               .select(*pair, "windows", _longest_chain(F.col("matches")).alias("chain"))
+               .select(*pair, F.col("chain.n").cast("long").alias("matched"), "windows",
+                       F.exists("chain.slots", lambda x: x["asked"] != x["given"]).alias("reworded")).where(enough))
+    return aligned.unionByName(chained)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
