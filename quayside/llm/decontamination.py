@@ -17,7 +17,9 @@ UNITS = ("mm cm m km kg g mg lb lbs oz l ml s ms min h hr hours minutes seconds
 
 # A capital after a lower-case letter, digit or comma and a space starts a name; at a sentence start it may be one.
 _NAME_AT = r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})"
-_TOKEN = r"\x01\p{L}+(?: \x01\p{L}+)*|\p{L}+|\p{N}+(?:[.,]\p{N}+)*|%"
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"  # scripts without spaces
+_WORD = rf"[{_UNSPACED}&&\p{{L}}]|[\p{{L}}&&[^{_UNSPACED}]]+|\p{{N}}+(?:[.,]\p{{N}}+)*|%"
+_TOKEN = rf"\x01\p{{L}}+(?: \x01\p{{L}}+)*|{_WORD}"
 
 
 def _tokens(text: Column) -> Column:
@@ -89,6 +91,26 @@ def _longest_chain(matches: Column) -> Column:
     return F.aggregate(matches, start.cast(f"struct<best:{chain},open:array<{chain}>>"), extended, lambda state: state["best"])
 
 
+def _short_items(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
+    """Pairs of a document and an item too short for a window, whose words the document holds in a row."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
+    short = (benchmark.where(F.size(_tokens(F.col("text"))).between(0, size - 1)).select("item_id", words.alias("words"))
+             .where(F.size("words") > 0).distinct())
+    lengths = sorted(r[0] for r in short.select(F.size("words")).distinct().collect())
+
+    def runs(length: int) -> Column:
+        last = F.size("words") - length
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+                                             lambda i: F.xxhash64(F.slice("words", i + 1, length)))).otherwise(F.array())
+
+    every = F.concat(*(runs(n) for n in lengths)) if lengths else F.array().cast("array<bigint>")
+    asked = broadcast_if_small(short.select("item_id", F.xxhash64("words").alias("run")))
+    held = docs.select("doc_id", words.alias("words")) if lengths else docs.select("doc_id", F.array().alias("words")).limit(0)
+    return (held.select("doc_id", F.explode(F.array_distinct(every)).alias("run")).join(asked, "run")
+            .select("doc_id", "item_id", F.lit(1).cast("long").alias("matched"), F.lit(1).cast("long").alias("windows"),
+                    F.lit(False).alias("reworded")).distinct())
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, covered: float = COVERED,
                  verbatim: int = VERBATIM) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains, word for word or with other slot values.
@@ -100,11 +122,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, cove
     alignment of item and document, or along a chain of them in the order of both
     texts, where words were added or left out; and only if each slot value of the
     item stands for one value of the document throughout. A pair is reported when
-    ``covered`` of the item's windows match so, or ``verbatim`` windows.
+    ``covered`` of the item's windows match so, or ``verbatim`` windows. In scripts
+    without spaces, such as Chinese, every character is a token.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
-    ``text``; other columns are ignored. Items of fewer than ``size`` tokens are
-    too short to tell and never match; repeated rows count once. Returns
+    ``text``; other columns are ignored. Items of fewer than ``size`` tokens count as
+    one window and match word for word only; repeated rows count once. Returns
     ``doc_id``, ``item_id``, ``matched``, ``windows`` (of the item) and
     ``reworded`` (whether slot values differ). Without a match, or with an empty
     table, the result is empty.
@@ -141,7 +164,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, cove
                .select(*pair, "windows", _longest_chain(F.col("matches")).alias("chain"))
                .select(*pair, F.col("chain.n").cast("long").alias("matched"), "windows",
                        F.exists("chain.slots", lambda x: x["asked"] != x["given"]).alias("reworded")).where(enough))
-    return aligned.unionByName(chained)
+    return aligned.unionByName(chained).unionByName(_short_items(docs, benchmark, size))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
