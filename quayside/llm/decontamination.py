@@ -16,22 +16,26 @@ UNITS = ("mm cm m km kg g mg lb lbs oz l ml s ms min h hr hours minutes seconds
          "percent dollars euros cents usd eur gbp miles feet inches meters metres litres liters").split()
 
 # A capital after a lower-case letter, digit or comma and a space starts a name; at a sentence start it may be one.
-_NAME_AT = r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})"
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"  # scripts without spaces
-_WORD = rf"[{_UNSPACED}&&\p{{L}}]|[\p{{L}}&&[^{_UNSPACED}]]+|\p{{N}}+(?:[.,]\p{{N}}+)*|%"
-_TOKEN = rf"\x01\p{{L}}+(?: \x01\p{{L}}+)*|{_WORD}"
+_NAME_AT = r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;:] )"
+_START_AT = r"(?=\p{Lu}\p{Ll})(?<![\p{L}\x01])"
+# Letters of scripts that put spaces between words; of others, such as Chinese and Thai, each letter is a word.
+_SPACED = r"[\x00-\u0DFF\u0F00-\u0FFF\u10A0-\u177F\u1800-\u2FFF\uA000-\uF8FF\uFB00-\uFFFF&&\p{L}]"
+_WORD = rf"{_SPACED}+|\p{{N}}+(?:[.,]\p{{N}}+)*|%|\p{{L}}"
+_TOKEN = rf"\x02?{_SPACED}+|\x01\p{{L}}+(?: \x01\p{{L}}+)*|{_WORD}"
 
 
 def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.regexp_replace(text, _NAME_AT, "\x01"), F.lit(_TOKEN), F.lit(0))
+    """Lower-cased tokens; names begin with ``\\x01``, capitalised words at a sentence start with ``\\x02``."""
+    marked = F.regexp_replace(F.regexp_replace(text, _NAME_AT, "\x01"), _START_AT, "\x02")
+    return F.regexp_extract_all(F.lower(marked), F.lit(_TOKEN), F.lit(0))
 
 
-def _template(token: Column, starts: bool = False) -> Column:
-    """A token's typed placeholder, or the lower-cased word itself; with ``starts``, capitalised words are names anywhere."""
-    head, word = F.substring(token, 1, 1), F.lower(token)
-    kept = F.when(token.rlike(r"^\p{Lu}\p{Ll}"), F.lit("<name>")).otherwise(word) if starts else word
-    return (F.when(head == "\x01", F.lit("<name>")).when(head.between("0", "9"), F.lit("<number>"))
-            .when((head == "%") | word.isin(UNITS), F.lit("<unit>")).otherwise(kept))
+def _template(token: Column) -> Column:
+    """A token's typed placeholder, or the word itself."""
+    head = F.substring(token, 1, 1)
+    return (F.when(head == "\x01", F.lit("<name>")).when(head == "\x02", F.substring(token, 2, 1 << 30))
+            .when(head.between("0", "9"), F.lit("<number>")).when((head == "%") | token.isin(UNITS), F.lit("<unit>"))
+            .otherwise(token))
 
 
 def template_windows(rows: DataFrame, key: str, size: int = WINDOW) -> DataFrame:
@@ -44,24 +48,27 @@ def template_windows(rows: DataFrame, key: str, size: int = WINDOW) -> DataFrame
     def shifted(column: str, letter: str) -> list[Column]:
         return [F.slice(column, i + 1, F.greatest(F.size(column) - i, F.lit(0))).alias(f"{letter}{i}") for i in range(size)]
 
-    def joined(letter: str) -> Column:
-        return F.xxhash64(*(F.col(f"w.{letter}{i}") for i in range(size)))
-
+    plain = F.xxhash64(*(F.col(f"w.h{i}") for i in range(size)))
+    named = F.xxhash64(*(F.when(F.col(f"w.t{i}").startswith("\x02"), F.xxhash64(F.lit("<name>"))).otherwise(F.col(f"w.h{i}"))
+                         for i in range(size)))
     tokens = [f"t{i}" for i in range(size)]
     return (rows.select(key, _tokens(F.col("text")).alias("tokens"))
-            .select(key, "tokens", F.transform("tokens", lambda x: F.xxhash64(_template(x))).alias("hashes"),
-                    F.transform("tokens", lambda x: F.xxhash64(_template(x, starts=True))).alias("names"))
-            .select(key, F.posexplode(F.arrays_zip(*shifted("hashes", "h"), *shifted("names", "n"), *shifted("tokens", "t")))
-                    .alias("at", "w"))
+            .select(key, "tokens", F.transform("tokens", lambda x: F.xxhash64(_template(x))).alias("hashes"))
+            .select(key, F.posexplode(F.arrays_zip(*shifted("hashes", "h"), *shifted("tokens", "t"))).alias("at", "w"))
             .where(F.col(f"w.h{size - 1}").isNotNull())
-            .select(key, "at", joined("h").alias("first"), *(F.col(f"w.{t}") for t in tokens),
-                    F.explode(F.array_distinct(F.array(joined("h"), joined("n")))).alias("window"))
+            .select(key, "at", plain.alias("first"), *(F.col(f"w.{t}") for t in tokens),
+                    F.explode(F.when(plain == named, F.array(plain)).otherwise(F.array(plain, named))).alias("window"))
             .select(key, "at", "window", (F.col("window") == F.col("first")).alias("plain"), *tokens))
 
 
+def _bare(token: Column) -> Column:
+    return F.translate(token, "\x01\x02", "")
+
+
 def _slots(tokens: list[str]) -> Column:
-    """The lower-cased words behind a window's placeholders, empty where the template keeps the word."""
-    return F.array(*(F.when(_template(F.col(t), starts=True).startswith("<"), F.lower(t)).otherwise(F.lit("")) for t in tokens))
+    """The words behind a window's placeholders and at sentence starts, empty where the template keeps the word."""
+    return F.array(*(F.when(_template(F.col(t)).startswith("<") | F.col(t).startswith("\x02"), _bare(F.col(t))).otherwise(F.lit(""))
+                     for t in tokens))
 
 
 def _longest_chain(matches: Column) -> Column:
@@ -139,7 +146,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, cove
                                             F.col("plain").alias("item_plain"), _slots(tokens).alias("asked")))
     found = stored(template_windows(docs.select("doc_id", "text"), "doc_id", size).join(asked, "window")
                    .select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "asked",
-                           F.array(*(F.lower(t) for t in tokens)).alias("given"),
+                           F.array(*(_bare(F.col(t)) for t in tokens)).alias("given"),
                            (F.col("plain") & F.col("item_plain")).alias("plain")), "decontamination")
     pair, place = ["doc_id", "item_id"], ["doc_id", "item_id", "shift"]
     enough = (F.col("matched") >= F.col("windows") * covered) | (F.col("matched") >= verbatim)
