@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UNIT_CHARS = 12   # longer runs without a space count as several units
+UNIT_CHARS = 12   # longer runs without a space have a unit of this length at every character
 GRAM = 4          # units hashed together
 WINDOW = 16       # neighbouring grams of which one is kept
 PLACE_BITS = 24   # of a kept gram's number; the other 40 are its hash
+_UNIT = rf"(?=(\S{{{UNIT_CHARS}}}|(?<!\S)\S{{1,{UNIT_CHARS - 1}}}(?!\S)))\S"
 
 
 def fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint", gram: int = GRAM,
                  window: int = WINDOW) -> DataFrame:
     """``docs`` with a column ``name``: the winnowed fingerprint of column ``text``, an array of numbers.
 
-    Units are runs of non-space characters, cut every 12 characters, so texts
-    without spaces work too. Every run of ``gram`` units is hashed, and each
+    Units are runs of non-space characters. A run of more than 12 has a unit of 12
+    characters at each of its places, so passages of texts without spaces are
+    found wherever they start. Every run of ``gram`` units is hashed, and each
     window of ``window`` neighbouring hashes keeps its smallest one, the
     rightmost on ties. So two texts that share ``gram + window - 1`` units in a
     row always keep one hash in common. A kept gram is one number: its hash, and
@@ -34,7 +36,7 @@ def fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint",
     while work in docs.columns:
         work += "_"
     units = F.transform(F.regexp_extract_all(F.coalesce(F.col(text).cast("string"), F.lit("")),
-                                             F.lit(rf"\S{{1,{UNIT_CHARS}}}"), F.lit(0)), lambda x: F.xxhash64(x))
+                                             F.lit(_UNIT), F.lit(1)), lambda x: F.xxhash64(x))
     out = docs.withColumn(work, units)
     for width in _doublings(gram):
         out = out.withColumn(work, _neighbours(work, width, lambda a, b: F.xxhash64(a, b), F.xxhash64(work)))
