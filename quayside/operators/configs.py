@@ -49,7 +49,7 @@ def idle_configured_streams(configs: DataFrame, messages: DataFrame) -> DataFram
 
 
 def streams_with_rows(configs: DataFrame, messages: DataFrame, since=None) -> DataFrame:
-    """Every valid definition's rows, tagged with stream_id (a row read by two streams appears twice).
+    """Every valid definition's rows, tagged with stream_id and decoder (a row read by two streams appears twice).
 
     A queue source matches rows of its (broker, vhost, queue); an exchange
     source matches NULL-queue rows of its (broker, vhost, exchange) from
@@ -59,7 +59,7 @@ def streams_with_rows(configs: DataFrame, messages: DataFrame, since=None) -> Da
     message rows are never shuffled.
     """
     streams = broadcast_if_small(valid_streams(configs).select(
-        "stream_id", "broker", "vhost", "source_kind", "source_name"), bounded_by=configs)
+        "stream_id", "decoder", "broker", "vhost", "source_kind", "source_name"), bounded_by=configs)
     queued = F.col("queue").isNotNull()
     subscribed = F.col("queue").isNull()
     if since is not None:

@@ -3,6 +3,10 @@
 Queries run with an available-now trigger on a fresh checkpoint below
 ``spark.checkpoint.dir`` and finish when every input row is consumed; run on a
 processing-time trigger they are the long-running jobs of a live deployment.
+
+Jobs that take a ``folder`` keep their checkpoint, state, start time and output
+there. Run again with the same folder, also after a failure, they go on with what
+has come in since and return everything written so far.
 """
 
 from __future__ import annotations
@@ -17,14 +21,16 @@ from quayside.operators import configs as C
 from quayside.operators.delivery import drop_redeliveries as drop_redelivered_rows
 from quayside.operators.traffic import intake_metrics, observe_intake
 from quayside.plans.targets import (HOST, INT_QUEUE, INT_QUEUE_DEFAULT_VHOST, INT_STREAM_ID, PORT, SINCE,
-                                    TEXT_EXCHANGE, TEXT_QUEUE)
+                                    TELEMETRY_EXCHANGE, TEXT_EXCHANGE, TEXT_QUEUE)
 from quayside.schema import MESSAGE_COLUMNS, MESSAGE_PARTITIONS, MESSAGES
 from quayside.session import fresh_work_dir
 from quayside.sources.readers import Source, by_host, by_options, by_uri, prefetch_limit, read_source
 from quayside.sources.tables import read_table, stream_folder, stream_queue, stream_table
 from quayside.streaming import batches as B
+from quayside.streaming.configured import configured_writer, read_configured
 from quayside.streaming.recovery import pinned_value, run_with_restart, stop_at
 from quayside.streaming.runner import finish, read_batches, run_foreach_batch, run_to_sink, write_batch
+from quayside.streaming.sessions import device_readings, read_sessions, session_writer
 
 log = logging.getLogger(__name__)
 
@@ -85,17 +91,17 @@ def _word_counts(spark, stream: DataFrame, work: str, writer=None) -> DataFrame:
     return B.read_word_counts(spark, out)
 
 
-def queue_word_count_per_batch(spark: SparkSession, root: str, target=TEXT_QUEUE) -> DataFrame:
+def queue_word_count_per_batch(spark: SparkSession, root: str, target=TEXT_QUEUE, folder: str | None = None) -> DataFrame:
     """Words per one-second batch of one queue, each batch counted on its own."""
-    work = fresh_work_dir(spark, "queue_word_count")
+    work = folder or fresh_work_dir(spark, "queue_word_count")
     rows = _queue_source(target).select(_messages_stream(spark, root))
     return _word_counts(spark, rows, work)
 
 
 def exchange_word_count_per_batch(spark: SparkSession, root: str, target=TEXT_EXCHANGE, since: str = SINCE,
-                                  prefetch=None) -> DataFrame:
+                                  prefetch=None, folder: str | None = None) -> DataFrame:
     """Words per one-second batch of an exchange subscription, from a start time kept across restarts."""
-    work = fresh_work_dir(spark, "exchange_word_count")
+    work = folder or fresh_work_dir(spark, "exchange_word_count")
     pinned = pinned_value(spark, work, "since", since)
     src = Source(target[0], target[1], "exchange", target[2], None, pinned)
     limits = {"max_files_per_trigger": 1} if prefetch else {}
@@ -124,9 +130,9 @@ def latest_count_by_word(spark: SparkSession, root: str, target=TEXT_QUEUE) -> D
     return B.read_latest_counts(spark, state, max(seen))
 
 
-def running_word_totals(spark: SparkSession, root: str, target=TEXT_QUEUE) -> DataFrame:
-    """Running totals of every word after each one-second batch."""
-    return B.running_totals(queue_word_count_per_batch(spark, root, target))
+def running_word_totals(spark: SparkSession, root: str, target=TEXT_QUEUE, folder: str | None = None) -> DataFrame:
+    """Running totals of every word after each one-second batch; with ``folder``, a later run reads new messages only."""
+    return B.running_totals(queue_word_count_per_batch(spark, root, target, folder))
 
 
 def resume_after_restart(spark: SparkSession, root: str, target=TEXT_QUEUE, files: int = 4,
@@ -244,9 +250,10 @@ def read_queue(spark: SparkSession, root: str, target=TEXT_QUEUE) -> DataFrame:
     return _sink_and_read(spark, rows, work).select("delivery_id", "seq", "ts", "value")
 
 
-def subscribe_exchange(spark: SparkSession, root: str, target=TEXT_EXCHANGE, since: str = SINCE) -> DataFrame:
+def subscribe_exchange(spark: SparkSession, root: str, target=TEXT_EXCHANGE, since: str = SINCE,
+                       folder: str | None = None) -> DataFrame:
     """Every copy published to an exchange from the subscription time on; the time is kept across restarts."""
-    work = fresh_work_dir(spark, "subscribe")
+    work = folder or fresh_work_dir(spark, "subscribe")
     pinned = pinned_value(spark, work, "since", since)
     src = Source(target[0], target[1], "exchange", target[2], None, pinned)
     rows = read_source(_messages_stream(spark, root), src, "binary")
@@ -307,11 +314,32 @@ def read_text_by_options(spark: SparkSession, root: str, since: str = SINCE) ->
     return _sink_and_read(spark, rows, work).select("stream_id", "delivery_id", "ts", "value")
 
 
+def run_configured_streams(spark: SparkSession, root: str, since: str = SINCE, decoders=None, folder: str | None = None) -> DataFrame:
+    """Every valid definition's rows, each decoded as configured; rejected bodies are set aside with their reason.
+
+    ``decoders`` are those of the caller (see :data:`quayside.streaming.configured.DECODERS`).
+    """
+    work = folder or fresh_work_dir(spark, "configured")
+    outputs = f"{work}/values", f"{work}/rejected"
+    writer = configured_writer(read_table(spark, root, "stream_configs"), pinned_value(spark, work, "since", since), *outputs, decoders)
+    finish(run_foreach_batch(_messages_stream(spark, root), writer, f"{work}/checkpoint"))
+    return read_configured(spark, *outputs)
+
+
+def device_sessions(spark: SparkSession, root: str, exchange: str = TELEMETRY_EXCHANGE, gap_seconds: int = 1800,
+                    folder: str | None = None) -> DataFrame:
+    """Sessions of each device on a telemetry exchange, separated by more than ``gap_seconds`` of silence."""
+    work = folder or fresh_work_dir(spark, "sessions")
+    rows = device_readings(_messages_stream(spark, root).dropDuplicates(["delivery_id"]), exchange)
+    finish(run_foreach_batch(rows, session_writer(f"{work}/sessions", gap_seconds), f"{work}/checkpoint"))
+    return read_sessions(spark, f"{work}/sessions", gap_seconds)
+
+
 # --- de-duplication and event time ---------------------------------------------
 
-def drop_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+def drop_redeliveries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Redelivered copies removed by (broker, vhost, queue, exchange, message_id), with state in the checkpoint."""
-    work = fresh_work_dir(spark, "drop_redeliveries")
+    work = folder or fresh_work_dir(spark, "drop_redeliveries")
     rows = drop_redelivered_rows(_messages_stream(spark, root))
     return _sink_and_read(spark, rows, work).select(*MESSAGE_COLUMNS)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,11 +43,18 @@ def pinned_value(spark: SparkSession, folder: str, name: str, value: str) -> str
     loses rows published while it was down nor adds rows from before it began.
     """
     path = f"{folder.rstrip('/')}/{name}"
-    try:
-        return spark.read.schema("value string").json(path).head()["value"]
-    except Exception:
-        spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("errorifexists").json(path)
-        return spark.read.schema("value string").json(path).head()["value"]
+
+    def kept():
+        try:
+            return spark.read.schema("value string").json(path).head()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    if kept() is None:
+        spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("append").json(path)
+    return kept()["value"]
 
 
 def was_requested_stop(err: BaseException) -> bool:
