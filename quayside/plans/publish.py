@@ -1,12 +1,9 @@
-"""Publishing outbox rows to exchanges, routing them to queues, and merging landed files."""
+"""Publishing outbox rows to exchanges, and routing them to queues."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside.functions.text import encode_text
 from quayside.functions.time import hour_start
@@ -103,37 +100,3 @@ def outbox_to_queue_word_count(spark: SparkSession, root: str) -> DataFrame:
     return (read_batches(spark, out, "broker string, vhost string, queue string, word string, n bigint, "
                                      "batch_id long")
             .groupBy("broker", "vhost", "queue", "word").agg(F.sum("n").cast("bigint").alias("n")))
-
-
-def merge_increment(spark: SparkSession, table: str, increment: DataFrame, commit: str) -> int:
-    """Merge landed rows into the message table keyed by delivery_id; returns rows added.
-
-    Delivery ids already in the table (or repeated inside the increment) are
-    skipped, so merging the same increment again adds nothing. Each merge is
-    one write job committed as a whole into a new folder
-    ``commit=<commit>-<unique suffix>``; nothing already in the table is
-    rewritten or removed.
-    """
-    fresh = increment.select(*MESSAGE_COLUMNS).dropDuplicates(["delivery_id"])
-    bounds = increment.agg(F.min("delivery_id"), F.max("delivery_id")).head()
-    if bounds[0] is None:
-        return 0
-    try:
-        # Where landing ids grow with time, the id range of an increment overlaps
-        # few files of the table: the range filter reaches the Parquet scan and
-        # row-group statistics skip the rest.
-        existing = (spark.read.schema(T.StructType(MESSAGES.fields + [T.StructField("commit", T.StringType())]))
-                    .parquet(table)
-                    .where(F.col("delivery_id").between(int(bounds[0]), int(bounds[1])))
-                    .select("delivery_id"))
-        fresh = fresh.join(existing, "delivery_id", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    path = f"{table.rstrip('/')}/commit={commit}-{uuid.uuid4().hex[:12]}"
-    fresh.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).count()
-
-
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(MESSAGES).parquet(table).select(*MESSAGE_COLUMNS)
