@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.decoders import decode_telemetry
+from quayside.functions.decoders import decode_telemetry, decode_with, json_fields
 from quayside.functions.text import decode_int as int_of
 from quayside.functions.text import encode_text as utf8_of
 from quayside.operators import routing as RT
 from quayside.operators import words as W
-from quayside.operators.common import on_queue
+from quayside.operators.common import deliveries, on_queue
 from quayside.operators.delivery import drop_redeliveries
 from quayside.plans.targets import TELEMETRY_EXCHANGE, TEXT_QUEUE
 from quayside.sources.tables import read_table
@@ -119,3 +119,15 @@ def device_reading_summary(spark: SparkSession, root: str, exchange: str = TELEM
                  F.avg("j.reading").alias("reading_avg"),
                  F.min("j.reading").alias("reading_min"),
                  F.max("j.reading").alias("reading_max")))
+
+
+def payload_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields the JSON bodies of every exchange hold, with their types and how often each occurs."""
+    place = ["broker", "vhost", "exchange"]
+    fields = decode_with(json_fields, "array<struct<field:string,json_type:string>>")
+    rows = deliveries(read_table(spark, root, "messages"), *place, "body", queued=False)
+    found = (rows.select(*place, F.explode(fields("body")).alias("f")).groupBy(*place, "f.field", "f.json_type")
+             .agg(F.count("*").alias("bodies")))
+    # The object itself, with an empty pointer, stands once for every body counted.
+    whole = F.max(F.when(F.col("field") == "", F.col("bodies"))).over(Window.partitionBy(*place))
+    return found.withColumn("share", F.col("bodies") / whole).where("field != ''")

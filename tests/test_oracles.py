@@ -9,12 +9,12 @@ import collections
 
 import pytest
 
-from quayside.plans import publish, reports, streams, words
+from quayside.plans import ordered, publish, reports, streams, words
 from quayside.plans.oracles import ORACLES
 from tests.conftest import duck, rows_of_duckdb, rows_of_spark
 
 JOBS = {}
-for module in (reports, words, streams, publish):
+for module in (reports, words, streams, publish, ordered):
     for name in ORACLES:
         fn = getattr(module, name, None)
         if callable(fn) and fn.__module__ == module.__name__:
