@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import stored
@@ -17,16 +17,14 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
     component's size. Each round is stored, so a lost executor repeats one
     round at most. Self-links and repeated links are ignored.
     """
-    links = stored(_directed(links.select("a", "b")), job)
-    seen = _digest(links)
+    links, seen = _kept(_directed(links.select("a", "b")), job)
     while seen[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = _directed(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = stored(_directed(smaller.union(least.select("a", F.col("m").alias("b")))), job)
-        now = _digest(links)
+        links, now = _kept(_directed(smaller.union(least.select("a", F.col("m").alias("b")))), job)
         if now == seen:
             break
         seen = now
@@ -38,5 +36,8 @@ def _directed(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _digest(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _kept(links: DataFrame, job: str) -> tuple[DataFrame, tuple]:
+    """The stored links, with their number and a sum of their hashes, both taken while they are written."""
+    seen = Observation()
+    links = stored(links.observe(seen, F.count("*").alias("links"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hashes")), job)
+    return links, (seen.get.get("links"), seen.get.get("hashes"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from quayside.operators.common import broadcast_if_small
 
 WINDOW = 5
 COVERED = 0.8        # share of an item's windows that marks a document
+SHORTEST = 3         # tokens of the shortest items that are looked for
 VERBATIM = 16        # or so many windows, for long items quoted in part
 REACH = 4 * WINDOW   # tokens between two matches of one passage, where words were added or left out
 UNITS = ("mm cm m km kg g mg lb lbs oz l ml s ms min h hr hours minutes seconds days weeks years "
@@ -42,15 +46,21 @@ def template_windows(rows: DataFrame, key: str, size: int = WINDOW) -> DataFrame
     """``(key, at, window, plain, t0, t1, ...)``: each run of ``size`` template tokens as a hash, and the tokens themselves.
 
     A run with a capitalised word at a sentence start comes twice: with the word
-    itself (``plain``), and with a name in its place. Texts with fewer tokens, and
-    NULL texts, have no window.
+    itself (``plain``), and with a name in its place. A run of placeholders only is
+    hashed by its values. Texts with fewer tokens, and NULL texts, have no window.
     """
     def shifted(column: str, letter: str) -> list[Column]:
         return [F.slice(column, i + 1, F.greatest(F.size(column) - i, F.lit(0))).alias(f"{letter}{i}") for i in range(size)]
 
-    plain = F.xxhash64(*(F.col(f"w.h{i}") for i in range(size)))
-    named = F.xxhash64(*(F.when(F.col(f"w.t{i}").startswith("\x02"), F.xxhash64(F.lit("<name>"))).otherwise(F.col(f"w.h{i}"))
-                         for i in range(size)))
+    name, *others = (F.xxhash64(F.lit(slot)) for slot in ("<name>", "<number>", "<unit>"))
+
+    def window(hashes: list[Column]) -> Column:
+        # Placeholders alone say nothing about a text: then the values themselves must agree.
+        empty = reduce(and_, (h.isin(name, *others) for h in hashes))
+        return F.when(empty, F.xxhash64(*(_bare(F.col(f"w.t{i}")) for i in range(size)))).otherwise(F.xxhash64(*hashes))
+
+    plain = window([F.col(f"w.h{i}") for i in range(size)])
+    named = window([F.when(F.col(f"w.t{i}").startswith("\x02"), name).otherwise(F.col(f"w.h{i}")) for i in range(size)])
     tokens = [f"t{i}" for i in range(size)]
     return (rows.select(key, _tokens(F.col("text")).alias("tokens"))
             .select(key, "tokens", F.transform("tokens", lambda x: F.xxhash64(_template(x))).alias("hashes"))
@@ -102,7 +112,7 @@ def _short_items(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
     """Pairs of a document and an item too short for a window, whose words the document holds in a row."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
     short = (benchmark.where(F.size(_tokens(F.col("text"))).between(0, size - 1)).select("item_id", words.alias("words"))
-             .where(F.size("words") > 0).distinct())
+             .where(F.size("words") >= SHORTEST).distinct())
     lengths = sorted(r[0] for r in short.select(F.size("words")).distinct().collect())
 
     def runs(length: int) -> Column:
@@ -134,7 +144,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, cove
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. Items of fewer than ``size`` tokens count as
-    one window and match word for word only; repeated rows count once. Returns
+    one window and match word for word only; those of fewer than three are too
+    common to mean anything and match nothing. So do numbers, names and units in a row
+    (a price table) unless they are the same. Repeated rows count once. Returns
     ``doc_id``, ``item_id``, ``matched``, ``windows`` (of the item) and
     ``reworded`` (whether slot values differ). Without a match, or with an empty
     table, the result is empty.

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import load, stored
 
+log = logging.getLogger(__name__)
+
 MARGINS = ("source", "lang", "topic")
+ROUNDS_AT_ONCE = 5  # rounds of fitting whose result is stored together
 
 # Signs of a topic, tried in this order; texts without any are prose.
 TOPICS = {
@@ -51,7 +56,8 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e
     """Iterative proportional fitting of ``cells(*margins, tokens)``: adds ``weight``, the fitted share of each cell.
 
     Every round scales the cells of each margin value to its target, margin by
-    margin, until no sum is off by more than ``tolerance`` of its target.
+    margin, until no sum is off by more than ``tolerance`` of its target. Targets
+    that are still missed after so many ``rounds`` are reported in the log.
 
     With ``size``, ``weight`` is the number of tokens to draw, ``size`` in all and
     never more than the cell has: a cell that is used up counts with its tokens,
@@ -59,32 +65,55 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e
     met with so many tokens, ``size`` falls by a twentieth every ten rounds.
     """
     drawn = F.col("weight") if size is None else F.least("weight", F.col("tokens").cast("double"))
-    fitted = stored(cells.withColumn("weight", F.col("tokens").cast("double")), "mixing")
-    for done in range(1, rounds + 1):
-        fitted = fitted.withColumn("off", F.lit(0.0))
-        for margin, target in targets.items():
-            wanted = F.col("target") * F.lit(1.0 if size is None else size)
-            scale = (fitted.groupBy(margin).agg(F.sum(drawn).alias("sum"))
-                     .join(target, margin).select(margin, F.coalesce(F.try_divide(wanted, "sum"), F.lit(1.0)).alias("scale")))
-            fitted = (fitted.join(scale, margin).withColumn("weight", F.col("weight") * F.col("scale"))
-                      .withColumn("off", F.greatest("off", F.abs(F.col("scale") - 1))).drop("scale"))
-        fitted = stored(fitted, "mixing")
-        if (fitted.agg(F.max("off")).first()[0] or 0) <= tolerance:
+    for margin, target in targets.items():
+        cells = cells.join(target.withColumnRenamed("target", f"{margin}_target"), margin)
+    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    missed = None
+    for done in range(ROUNDS_AT_ONCE, rounds + 1, ROUNDS_AT_ONCE):
+        for _ in range(ROUNDS_AT_ONCE):
+            off = F.lit(0.0)
+            for margin in targets:
+                wanted = F.col(f"{margin}_target") * F.lit(1.0 if size is None else size)
+                fitted = fitted.withColumn("scale", F.coalesce(F.try_divide(wanted, F.sum(drawn).over(Window.partitionBy(margin))), F.lit(1.0)))
+                fitted = fitted.withColumn("weight", F.col("weight") * F.col("scale")).withColumn("off", F.greatest(off, F.abs(F.col("scale") - 1)))
+                off = F.col("off")
+        seen = Observation()
+        fitted = stored(fitted.drop("scale").observe(seen, F.max("off").alias("off")), "mixing")
+        missed = seen.get.get("off") or 0.0
+        if missed <= tolerance:
             break
         if size is not None and done % 10 == 0:
             size *= 0.95
-    return fitted.withColumn("weight", drawn).drop("off")
+    if missed and missed > tolerance:
+        log.warning("the targets are missed by up to %.2f%% after %d rounds", 100 * missed, rounds)
+    return fitted.withColumn("weight", drawn).drop("off", *(f"{m}_target" for m in targets))
+
+
+def lowered(cells: DataFrame, margin: str, limit: float) -> dict[str, float]:
+    """Target shares for the values of ``margin`` that hold more than ``limit`` of all tokens: less, but at least half.
+
+    At most ``1 / limit`` values can be so large.
+    """
+    whole = cells.agg(F.sum("tokens")).first()[0] or 0
+    sums = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > limit * whole)
+    large = {r[margin]: r.tokens / whole for r in sums.collect()}
+    drawn = {value: max(limit, share / 2) for value, share in large.items()}
+    kept = 1 - sum(large.values()) + sum(drawn.values())
+    return {value: share / kept for value, share in drawn.items()}
 
 
 def mixed_sample(docs: DataFrame, power: float = 0.9, seed: int = 0, topics: dict[str, str] | None = None,
-                 whole: float = 0.0, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+                 whole: float = 0.0, targets: dict[str, dict[str, float]] | None = None,
+                 limits: dict[str, float] | None = None) -> DataFrame:
     """Mark the documents of a sample whose token shares meet targets.
 
     Tokens are words cut at spaces. For each of source, language and topic, the
     target shares are the natural shares raised to ``power`` (1 keeps them, 0
     makes them equal), so a source that holds much of the corpus gives way to
     the others. ``targets`` sets shares outright, as in ``{"source": {"web":
-    0.3}}``; values not listed divide the rest. Iterative proportional fitting
+    0.3}}``; values not listed divide the rest. ``limits``, as in ``{"source":
+    0.25}``, lowers values that hold more than such a share of all tokens, by half at
+    most. Iterative proportional fitting
     finds the token weight of every combination that meets all three. A document
     is drawn with its combination's weight per token, scaled so that the scarcest
     combination is kept whole. The draw is a hash of ``doc_id`` and ``seed``, so
@@ -107,7 +136,8 @@ def mixed_sample(docs: DataFrame, power: float = 0.9, seed: int = 0, topics: dic
         "doc_id", *(F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in ("source", "lang")),
         topic_of(text, topics).alias("topic"), word_count(text).alias("tokens")), "mixing")
     cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mixing")
-    shares = {m: stored(flattened_targets(cells, m, power, (targets or {}).get(m)), "mixing") for m in MARGINS}
+    given = {m: lowered(cells, m, limit) for m, limit in (limits or {}).items()} | (targets or {})
+    shares = {m: flattened_targets(cells, m, power, given.get(m)) for m in MARGINS}
     fitted = raked(cells, shares)
     rate = F.col("weight") / F.col("tokens")
     most = fitted.where("tokens > 0").agg(F.percentile(rate, F.lit(1.0 - whole), F.col("tokens"))).first()[0]

@@ -156,9 +156,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> dict
     return fit(bags, np.array([row[1] for row in rows], np.float32))
 
 
-def scored(docs: DataFrame, model: dict) -> DataFrame:
-    """``docs`` with a column ``score``; empty and NULL texts are scored as one empty passage."""
-    return docs.withColumn("score", scorer(model)("text"))
+def scored(docs: DataFrame, model: dict, name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name``, which replaces any other of that name; empty and NULL texts are scored as one empty passage."""
+    return docs.withColumn(name, scorer(model)("text"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
