@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import leaked_items
-from quayside.llm.mixing import mixed_sample, word_count
+from quayside.llm.mixing import mixed_sample
 from quayside.llm.near_duplicates import similar_groups
 from quayside.llm.quality import scored, train
 from quayside.llm.sharding import balanced_shards
 from quayside.llm.tables import load, stored
 
 SHARDS = 24
-LARGE_SOURCE = 0.25  # share of all tokens above which a source is drawn down, by half at most
+LIMITS = {"source": 0.25, "lang": 0.5}  # shares of all tokens above which a source or language is drawn down, by half at most
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = train(docs, load(spark, sf_dir, "labels"))
-    return scored(docs, model).where("score >= 0.5").drop("score")
+    name = max(docs.columns, key=len) + "_score"  # no column of the table has this name
+    return scored(docs, model, name).where(F.col(name) >= 0.5).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,19 +35,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
-def source_targets(docs: DataFrame) -> dict[str, float]:
-    """Shares for the sources that hold too much of the corpus; the others keep their proportions."""
-    sizes = docs.groupBy(F.coalesce("source", F.lit("(none)")).alias("source")).agg(F.sum(word_count(F.col("text"))).alias("tokens"))
-    total = sizes.agg(F.sum("tokens")).first()[0] or 0
-    large = {r.source: r.tokens / total for r in sizes.where(F.col("tokens") > LARGE_SOURCE * total).collect()}
-    drawn = {source: max(LARGE_SOURCE, share / 2) for source, share in large.items()}
-    kept = 1 - sum(large.values()) + sum(drawn.values())
-    return {source: share / kept for source, share in drawn.items()}
-
-
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that no source dominates, while languages and topics keep their shares."""
-    sample = mixed_sample(docs, power=1.0, whole=1.0, targets={"source": source_targets(docs)})
+    """Draw documents so that no source or language dominates; all others, and topics, keep their proportions."""
+    sample = mixed_sample(docs, power=1.0, whole=1.0, limits=LIMITS)
     return docs.join(sample.where("NOT selected").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
