@@ -47,25 +47,25 @@ def template_windows(rows: DataFrame, key: str, size: int = WINDOW) -> DataFrame
 
     A run with a capitalised word at a sentence start comes twice: with the word
     itself (``plain``), and with a name in its place. A run of placeholders only is
-    hashed by its values. Texts with fewer tokens, and NULL texts, have no window.
+    hashed with its values. Texts with fewer tokens, and NULL texts, have no window.
     """
     def shifted(column: str, letter: str) -> list[Column]:
         return [F.slice(column, i + 1, F.greatest(F.size(column) - i, F.lit(0))).alias(f"{letter}{i}") for i in range(size)]
 
-    name, *others = (F.xxhash64(F.lit(slot)) for slot in ("<name>", "<number>", "<unit>"))
-
-    def window(hashes: list[Column]) -> Column:
-        # Placeholders alone say nothing about a text: then the values themselves must agree.
-        empty = reduce(and_, (h.isin(name, *others) for h in hashes))
-        return F.when(empty, F.xxhash64(*(_bare(F.col(f"w.t{i}")) for i in range(size)))).otherwise(F.xxhash64(*hashes))
-
-    plain = window([F.col(f"w.h{i}") for i in range(size)])
-    named = window([F.when(F.col(f"w.t{i}").startswith("\x02"), name).otherwise(F.col(f"w.h{i}")) for i in range(size)])
+    slots = [F.xxhash64(F.lit(slot)) for slot in ("<name>", "<number>", "<unit>")]
+    # Placeholders alone say nothing about a text: then the values behind them must agree too.
+    values = F.coalesce(F.when(reduce(and_, (F.col(f"w.v{i}").isNotNull() for i in range(size))),
+                               F.xxhash64(*(F.col(f"w.v{i}") for i in range(size)))), F.lit(0).cast("long"))
+    plain = F.xxhash64("values", *(F.col(f"w.h{i}") for i in range(size)))
+    named = F.xxhash64("values", *(F.when(F.col(f"w.t{i}").startswith("\x02"), F.xxhash64(F.lit("<name>"))).otherwise(F.col(f"w.h{i}"))
+                                   for i in range(size)))
     tokens = [f"t{i}" for i in range(size)]
     return (rows.select(key, _tokens(F.col("text")).alias("tokens"))
             .select(key, "tokens", F.transform("tokens", lambda x: F.xxhash64(_template(x))).alias("hashes"))
-            .select(key, F.posexplode(F.arrays_zip(*shifted("hashes", "h"), *shifted("tokens", "t"))).alias("at", "w"))
-            .where(F.col(f"w.h{size - 1}").isNotNull())
+            .select(key, "tokens", "hashes", F.zip_with("tokens", "hashes", lambda x, h: F.when(
+                h.isin(slots) | x.startswith("\x02"), F.xxhash64(_bare(x)))).alias("values"))
+            .select(key, F.posexplode(F.arrays_zip(*shifted("hashes", "h"), *shifted("values", "v"), *shifted("tokens", "t"))).alias("at", "w"))
+            .where(F.col(f"w.h{size - 1}").isNotNull()).select(key, "at", "w", values.alias("values"))
             .select(key, "at", plain.alias("first"), *(F.col(f"w.{t}") for t in tokens),
                     F.explode(F.when(plain == named, F.array(plain)).otherwise(F.array(plain, named))).alias("window"))
             .select(key, "at", "window", (F.col("window") == F.col("first")).alias("plain"), *tokens))
