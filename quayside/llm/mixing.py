@@ -138,14 +138,17 @@ def mixed_sample(docs: DataFrame, power: float = 0.9, seed: int = 0, topics: dic
     cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mixing")
     given = {m: lowered(cells, m, limit) for m, limit in (limits or {}).items()} | (targets or {})
     shares = {m: flattened_targets(cells, m, power, given.get(m)) for m in MARGINS}
-    fitted = raked(cells, shares)
     rate = F.col("weight") / F.col("tokens")
-    most = fitted.where("tokens > 0").agg(F.percentile(rate, F.lit(1.0 - whole), F.col("tokens"))).first()[0]
-    if whole and most:
+    most = None
+    if whole < 1:
+        fitted = raked(cells, shares)
+        most = fitted.where("tokens > 0").agg(F.percentile(rate, F.lit(1.0 - whole), F.col("tokens"))).first()[0]
+    if whole >= 1 or whole and most:
         # No value of a margin can give more tokens than it has.
         room = [cells.groupBy(m).agg(F.sum("tokens").alias("sum")).join(t, m).agg(F.min(F.try_divide("sum", "target"))).first()[0]
                 for m, t in shares.items()]
-        fitted, most = raked(cells, shares, 1e-3, size=min(1 / most, *(r for r in room if r))), 1.0
+        size = min((r for r in [most and 1 / most, *room] if r), default=1.0)
+        fitted, most = raked(cells, shares, 1e-3, size=size), 1.0
     rates = fitted.select(*MARGINS, F.least(rate / F.lit(most or 1.0), F.lit(1.0)).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return rows.join(rates, list(MARGINS)).select(
