@@ -158,29 +158,25 @@ def inflight_peak_per_consumer(messages: DataFrame, acks: DataFrame, block_micro
     A delivery counts as held by each consumer that sent an acks row for it,
     from the delivery's ts until that consumer's first acks row (never before
     ts). The peak is a sweep over +1/-1 events; a release and an arrival at the
-    same instant do not overlap. The sweep runs per (consumer, hour block)
-    with the net count of the consumer's earlier blocks as offset, so a busy
-    consumer is spread over many tasks.
+    same instant do not overlap. Each (consumer, hour block) is swept on its
+    own, so a busy consumer is spread over many tasks; of a block only its net
+    change and its highest level go on, and the blocks before it are added there.
     """
     held = (acks.groupBy("delivery_id", "consumer_tag").agg(F.min("acked_at").alias("released_at"))
-            .join(deliveries(messages, "ts"), "delivery_id")
-            .select("consumer_tag", "delivery_id", F.unix_micros("ts").alias("start"),
-                    F.unix_micros(F.greatest("ts", "released_at")).alias("end")))
-    events = (held.select("consumer_tag", F.col("start").alias("t"), F.lit(1).alias("delta"))
-              .unionByName(held.select("consumer_tag", F.col("end").alias("t"), F.lit(-1).alias("delta")))
+            .join(deliveries(messages, "ts"), "delivery_id"))
+    start, end = F.unix_micros("ts"), F.unix_micros(F.greatest("ts", "released_at"))
+    events = (held.select("consumer_tag", F.inline(F.array(F.struct(start.alias("t"), F.lit(1).alias("delta")),
+                                                           F.struct(end.alias("t"), F.lit(-1).alias("delta")))))
               .withColumn("blk", F.floor(F.col("t") / F.lit(block_micros))))
-    per_block = events.groupBy("consumer_tag", "blk").agg(F.sum("delta").alias("net"))
-    before = Window.partitionBy("consumer_tag").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select("consumer_tag", "blk", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("offset"))
     within = (Window.partitionBy("consumer_tag", "blk").orderBy("t", "delta")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    level = (events.withColumn("run", F.sum("delta").over(within))
-             .join(offsets, ["consumer_tag", "blk"])
-             .select("consumer_tag", "t", (F.col("run") + F.col("offset")).alias("inflight")))
-    peaks = level.groupBy("consumer_tag").agg(
-        F.max(F.struct("inflight", (-F.col("t")).alias("neg_t"))).alias("top"))
-    counts = held.groupBy("consumer_tag").agg(F.count(F.lit(1)).alias("deliveries"))
-    return (counts.join(peaks, "consumer_tag")
+    blocks = (events.withColumn("run", F.sum("delta").over(within)).groupBy("consumer_tag", "blk")
+              .agg(F.sum("delta").alias("net"), F.count(F.when(F.col("delta") == 1, 1)).alias("arrived"),
+                   F.max(F.struct("run", (-F.col("t")).alias("neg_t"))).alias("top")))
+    before = Window.partitionBy("consumer_tag").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    level = F.col("top.run") + F.coalesce(F.sum("net").over(before), F.lit(0))
+    return (blocks.select("consumer_tag", "arrived", F.struct(level.alias("inflight"), "top.neg_t").alias("top"))
+            .groupBy("consumer_tag").agg(F.sum("arrived").alias("deliveries"), F.max("top").alias("top"))
             .select("consumer_tag", "deliveries", F.col("top.inflight").cast("bigint").alias("peak_inflight"),
                     F.timestamp_micros(-F.col("top.neg_t")).alias("peak_at")))
 

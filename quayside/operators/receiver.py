@@ -7,11 +7,14 @@ option before the text is kept or shared; it is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.cols import as_col
-from quayside.functions.time import utc_day
+from quayside.functions.time import hour_start, utc_day
+from quayside.operators.common import broadcast_if_small
+from quayside.operators.configs import valid_streams
+from quayside.operators.routing import EXCHANGE
 
 FAILURES = ["consumer_cancelled", "channel_shutdown", "connect_failed"]
 
@@ -67,12 +70,11 @@ def downtimes(log: DataFrame) -> DataFrame:
     into one period from the earliest. Only state lines are ordered per stream,
     so a stream that logs every message still sorts few rows.
     """
-    from pyspark.sql import Window
-
     state = (log_lines(log).where(F.col("stream_id").isNotNull() & F.col("event").isin(DOWN_EVENTS + UP_EVENTS))
              .select("stream_id", "ts", F.col("event").isin(UP_EVENTS).alias("up")))
-    after = (Window.partitionBy("stream_id").orderBy("ts", F.col("up").desc())
-             .rowsBetween(1, Window.unboundedFollowing))
+    # Latest first, so that the next sign of life is a running minimum.
+    after = (Window.partitionBy("stream_id").orderBy(F.desc("ts"), "up")
+             .rowsBetween(Window.unboundedPreceding, -1))
     downs = (state.withColumn("up_at", F.min(F.when(F.col("up"), F.col("ts"))).over(after))
              .where(~F.col("up")))
     return downs.groupBy("stream_id", "up_at").agg(F.min("ts").alias("down_at")).select("stream_id", "down_at", "up_at")
@@ -86,20 +88,24 @@ def subscription_backlog_loss(log: DataFrame, configs: DataFrame, messages: Data
     inside a downtime period is lost to that subscriber. Periods of one stream
     never overlap, so a row counts once per stream. ``downtimes`` counts the
     periods that lost rows; streams without lost rows give no row.
-    """
-    from quayside.operators.configs import valid_streams
-    from quayside.operators.common import broadcast_if_small
 
+    Single messages are compared only with periods that start or end in their
+    hour. The hours that a period covers as a whole are added from one count per
+    exchange and hour, so long downtimes cost no more than short ones.
+    """
     subs = (valid_streams(configs).where(F.col("source_kind") == "exchange")
             .select("stream_id", "broker", "vhost", F.col("source_name").alias("exchange")))
-    periods = downtimes(log).join(subs, "stream_id")
-    periods = broadcast_if_small(periods).alias("p")
-    m = messages.where(F.col("queue").isNull()).select("broker", "vhost", "exchange", "ts").alias("m")
-    cond = ([F.col(f"m.{c}") == F.col(f"p.{c}") for c in ("broker", "vhost", "exchange")] +
-            [F.col("m.ts") >= F.col("p.down_at"),
-             F.col("p.up_at").isNull() | (F.col("m.ts") < F.col("p.up_at"))])
-    lost = m.join(periods, cond)
-    return (lost.groupBy("p.stream_id", "p.broker", "p.vhost", "p.exchange")
-            .agg(F.count_distinct("p.down_at").alias("downtimes"),
-                 F.count(F.lit(1)).alias("lost"),
-                 F.min("m.ts").alias("first_lost_ts"), F.max("m.ts").alias("last_lost_ts")))
+    first, last = hour_start("down_at").alias("first_hour"), hour_start("up_at").alias("last_hour")
+    periods = broadcast_if_small(downtimes(log).join(subs, "stream_id").select("*", first, last))
+    rows = messages.where(F.col("queue").isNull()).select(*EXCHANGE, "ts", hour_start("ts").alias("hour"))
+    hours = rows.groupBy(*EXCHANGE, "hour").agg(F.count("*").alias("lost"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    inside = (F.col("hour") > F.col("first_hour")) & (F.col("last_hour").isNull() | (F.col("hour") < F.col("last_hour")))
+    whole = hours.join(periods, EXCHANGE).where(inside)
+    edges = periods.withColumn("hour", F.explode(F.array_distinct(F.array_compact(F.array("first_hour", "last_hour")))))
+    part = (rows.join(edges, [*EXCHANGE, "hour"])
+            .where((F.col("ts") >= F.col("down_at")) & (F.col("up_at").isNull() | (F.col("ts") < F.col("up_at"))))
+            .withColumns({"lost": F.lit(1).cast("bigint"), "first_ts": F.col("ts"), "last_ts": F.col("ts")}))
+    found = ["stream_id", *EXCHANGE, "down_at", "lost", "first_ts", "last_ts"]
+    return (whole.select(found).union(part.select(found)).groupBy("stream_id", *EXCHANGE)
+            .agg(F.count_distinct("down_at").alias("downtimes"), F.sum("lost").alias("lost"),
+                 F.min("first_ts").alias("first_lost_ts"), F.max("last_ts").alias("last_lost_ts")))

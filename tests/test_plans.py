@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from quayside.operators.routing import routing_segments
 from quayside.plans import reports, words
+from quayside.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -85,3 +87,14 @@ def test_configured_streams_match_both_kinds_in_one_broadcast_join(spark, sf001)
     plan = plan_of(rows)
     assert scans_of(plan, "messages") == 1
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_in_flight_sweep_reads_each_table_once(spark, sf001):
+    plan = plan_of(reports.inflight_peak_per_consumer(spark, sf001))
+    assert scans_of(plan, "messages") == scans_of(plan, "acks") == 1
+
+
+def test_segments_are_counted_without_comparing_them_with_periods(spark, sf001):
+    plan = plan_of(routing_segments(read_table(spark, sf001, "bindings")))
+    assert scans_of(plan, "bindings") == 1
+    assert "Join" not in plan
