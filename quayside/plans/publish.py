@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import encode_text
-from quayside.functions.time import hour_start
+from quayside.functions.time import batch_start
 from quayside.operators.common import rebalanced
 from quayside.operators.routing import route_while_bound
 from quayside.operators.words import word_count
@@ -24,19 +24,19 @@ def outbox_messages(outbox: DataFrame, batch_id: int = 0) -> DataFrame:
 
     ``seq`` increases in publish order per publisher (broker, vhost, exchange):
     the micro-batch id in the high bits, then the row's rank within its
-    publisher's hour, offset by the publisher's earlier hours. Ranking inside
-    hours bounds the work of one window partition even for the busiest
+    publisher's minute, offset by the publisher's earlier minutes. Ranking inside
+    minutes bounds the work of one window partition even for the busiest
     publisher. ``delivery_id`` is ``-(outbox_id + 1)``: negative ids are
     reserved for published rows, so they never collide with landed deliveries.
     The outbox id also travels as a header.
     """
-    rows = outbox.where(F.col("text").isNotNull()).withColumn("hour", hour_start("created_at"))
-    per_hour = rows.groupBy(*PUBLISHER, "hour").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy(*PUBLISHER).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_hour.select(*PUBLISHER, "hour", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    rank_w = Window.partitionBy(*PUBLISHER, "hour").orderBy("created_at", "outbox_id")
+    rows = outbox.where(F.col("text").isNotNull()).withColumn("minute", batch_start("created_at", 60))
+    per_minute = rows.groupBy(*PUBLISHER, "minute").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*PUBLISHER).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_minute.select(*PUBLISHER, "minute", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    rank_w = Window.partitionBy(*PUBLISHER, "minute").orderBy("created_at", "outbox_id")
     ranked = (rows.withColumn("rank", F.row_number().over(rank_w))
-              .join(offsets, [*PUBLISHER, "hour"]))
+              .join(offsets, [*PUBLISHER, "minute"]))
     return ranked.select(
         (-(F.col("outbox_id") + 1)).alias("delivery_id"),
         "broker", "vhost", F.lit(None).cast("string").alias("queue"), "exchange",

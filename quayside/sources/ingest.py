@@ -1,7 +1,7 @@
-"""Live ingest from AMQP queues: competing consumers as Spark tasks.
+"""Live ingest from AMQP queues and exchanges: consumers as Spark tasks.
 
 Each task of ``spark.range(n, numPartitions=n).mapInArrow(...)`` is one
-consumer of one queue. It connects through a client factory, takes messages
+consumer of one queue, or of a private queue bound to one exchange. It connects through a client factory, takes messages
 until it holds ``batch_rows`` (bounded by the prefetch count when one is
 set) or the queue has been idle for ``idle_seconds``, writes them as one
 Parquet file of message-table rows -- under a hidden name first, renamed when
@@ -12,8 +12,8 @@ again (at least once, never lost), and redelivery clean-up removes the copies.
 Tasks return only counts, never message rows, to the driver.
 
 The client is any object with ``qos(prefetch)``, ``get(queue)`` returning a
-:class:`Delivery` or ``None``, ``ack(delivery_tag, multiple)`` and
-``close()``. :func:`amqp_client` builds one on the ``pika`` package when it
+:class:`Delivery` or ``None``, ``ack(delivery_tag, multiple)``, ``close()``
+and, for exchanges, ``subscribe(exchange)`` returning the name of a new private queue. :func:`amqp_client` builds one on the ``pika`` package when it
 is installed.
 """
 
@@ -48,6 +48,7 @@ ARROW_MESSAGES = pa.schema([
     ("headers", pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))), ("body", pa.binary()),
 ])
 
+MAX_PREFETCH = 65_535  # AMQP sends the prefetch count in 16 bits
 REPORT_SCHEMA = "consumer long, broker string, vhost string, queue string, messages long, body_bytes long, file string"
 
 
@@ -69,9 +70,11 @@ class Delivery:
 
 @dataclass(frozen=True)
 class QueueTarget:
+    """A named queue or, without one, a fanout exchange to subscribe to."""
     broker: str  # host:port, never credentials
     vhost: str
-    queue: str
+    queue: str | None = None
+    exchange: str | None = None
 
 
 def amqp_client(base_uris: dict[str, str]) -> Callable[[QueueTarget], object]:
@@ -93,13 +96,30 @@ def amqp_client(base_uris: dict[str, str]) -> Callable[[QueueTarget], object]:
             def __init__(self):
                 self.conn = pika.BlockingConnection(pika.URLParameters(uri))
                 self.channel = self.conn.channel()
+                self.pushed = None
+                self.confirms = False
 
             def qos(self, prefetch):
                 if prefetch:
                     self.channel.basic_qos(prefetch_count=prefetch)
 
+            def subscribe(self, exchange):
+                queue = self.channel.queue_declare("", exclusive=True, auto_delete=True).method.queue
+                self.channel.queue_bind(queue, exchange, "")
+                return queue
+
+            def publish(self, exchange, routing_key, body, message_id, content_type, headers):
+                if not self.confirms:
+                    self.channel.confirm_delivery()  # from now on basic_publish waits for the broker
+                    self.confirms = True
+                self.channel.basic_publish(exchange, routing_key, body, pika.BasicProperties(
+                    message_id=message_id, content_type=content_type, headers=headers, delivery_mode=2))
+
             def get(self, queue):
-                method, props, body = self.channel.basic_get(queue, auto_ack=False)
+                # The broker pushes messages, as many as the prefetch count allows.
+                if self.pushed is None:
+                    self.pushed = self.channel.consume(queue, auto_ack=False, inactivity_timeout=0.01)
+                method, props, body = next(self.pushed)
                 if method is None:
                     return None
                 stamp = (dt.datetime.fromtimestamp(props.timestamp, dt.timezone.utc)
@@ -140,14 +160,19 @@ def _rows(target: QueueTarget, deliveries: list[Delivery], first_id: int, arrive
 
 
 def consume_once(client, target: QueueTarget, folder: str, first_id: int, batch_rows: int,
-                 prefetch: int | None, idle_seconds: float, clock=time.monotonic) -> tuple[int, int, str | None]:
-    """Take one batch from ``target``, land it as one file in ``folder``, then acknowledge it."""
-    limit = min(batch_rows, prefetch) if prefetch else batch_rows
-    client.qos(prefetch)
+                 prefetch: int | None, idle_seconds: float, clock=time.monotonic,
+                 private: str | None = None) -> tuple[int, int, str | None]:
+    """Take one batch from ``target``, land it as one file in ``folder``, then acknowledge it.
+
+    ``private`` names the queue that a subscription reads. The prefetch count is the
+    size of the batch, so that no more messages wait here than it can take.
+    """
+    limit = min(batch_rows, prefetch or batch_rows, MAX_PREFETCH)
+    client.qos(limit)
     taken, arrived = [], []
     idle_since = clock()
     while len(taken) < limit:
-        d = client.get(target.queue)
+        d = client.get(private or target.queue)
         if d is None:
             if clock() - idle_since >= idle_seconds:
                 break
@@ -174,6 +199,10 @@ def ingest(spark: SparkSession, connect: Callable[[QueueTarget], object], target
            idle_seconds: float = 1.0, max_batches: int | None = None) -> DataFrame:
     """Run competing consumers over ``targets`` as Spark tasks; returns one report row per landed file.
 
+    A target without a queue subscribes to its exchange: a private queue, gone with
+    the connection, gets a copy of every message from then on, and the rows land with
+    queue NULL. One consumer reads it, as each further one would get all copies again.
+
     Each consumer takes batch after batch until its queue stays empty for
     ``idle_seconds``, or until it has landed ``max_batches``. A consumer that finds
     nothing reports one row without a file. The consumers run once, before this
@@ -186,18 +215,22 @@ def ingest(spark: SparkSession, connect: Callable[[QueueTarget], object], target
     """
     if not targets:
         raise ValueError("no queues to consume")
-    n = len(targets) * consumers_per_queue
+    if any((t.queue is None) == (t.exchange is None) for t in targets):
+        raise ValueError("a target needs either a queue or an exchange")
+    places = [t for t in targets for _ in range(1 if t.queue is None else consumers_per_queue)]
+    n = len(places)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for consumer in batch.column("id").to_pylist():
-                target = targets[consumer % len(targets)]
+                target = places[consumer]
                 client = connect(target)
                 landed = 0
                 try:
+                    private = client.subscribe(target.exchange) if target.queue is None else None
                     while max_batches is None or landed < max_batches:
                         rows, size, name = consume_once(client, target, folder, secrets.randbits(62), batch_rows,
-                                                        prefetch, idle_seconds)
+                                                        prefetch, idle_seconds, private=private)
                         if rows or not landed:
                             yield report(consumer, target, rows, size, name)
                         if not rows:

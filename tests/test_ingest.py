@@ -56,3 +56,21 @@ def test_every_message_lands_once_under_its_own_id(spark):
     rows = spark.read.schema(MESSAGES).parquet(folder).collect()
     assert sorted((r.queue, bytes(r.body)) for r in rows) == [(q, b) for q in "qr" for b in (b"x", b"y", b"z")]
     assert len({r.delivery_id for r in rows}) == 6
+
+
+def test_a_subscription_reads_a_private_queue_with_one_consumer(spark):
+    folder = f"{fresh_work_dir(spark, 'test_ingest')}/subscribed"
+    make = client
+
+    def connect(target):
+        made = make([b"x", b"y"])
+        taken = made.get
+        made.subscribe = lambda exchange: f"private.{exchange}"
+        made.get = lambda queue: taken(queue) if queue == "private.news" else None
+        return made
+
+    report = ingest(spark, connect, [QueueTarget("localhost:5672", "/", exchange="news")], folder, consumers_per_queue=3, idle_seconds=0.0)
+    assert [r.messages for r in report.collect()] == [2]
+    assert {(r.queue, bytes(r.body)) for r in spark.read.schema(MESSAGES).parquet(folder).collect()} == {(None, b"x"), (None, b"y")}
+    with pytest.raises(ValueError):
+        ingest(spark, connect, [QueueTarget("localhost:5672", "/")], folder)
