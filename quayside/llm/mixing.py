@@ -13,6 +13,7 @@ log = logging.getLogger(__name__)
 
 MARGINS = ("source", "lang", "topic")
 ROUNDS_AT_ONCE = 5  # rounds of fitting whose result is stored together
+CELLS_PER_TASK = 100_000  # a table with no more cells is fitted in one task, without shuffles
 
 # Signs of a topic, tried in this order; texts without any are prose.
 TOPICS = {
@@ -68,8 +69,9 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e
     for margin, target in targets.items():
         cells = cells.join(target.withColumnRenamed("target", f"{margin}_target"), margin)
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
-    missed = None
+    missed, small = None, cells.limit(CELLS_PER_TASK + 1).count() <= CELLS_PER_TASK
     for done in range(ROUNDS_AT_ONCE, rounds + 1, ROUNDS_AT_ONCE):
+        fitted = fitted.coalesce(1) if small else fitted
         for _ in range(ROUNDS_AT_ONCE):
             off = F.lit(0.0)
             for margin in targets:
