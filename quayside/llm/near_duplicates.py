@@ -117,11 +117,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
              .agg(F.min("doc_id").alias("first_doc"), F.first("n").alias("n")))
     step = -math.log(percent / 100)
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(step + 1e-9)).cast("int")
-    keys = rows.where("n > 1").select("set_id", "n", F.explode("keys").alias("key"))
+    # Linked sets mostly share several chains in a row: ``before`` tells the first of them, where the pair is compared.
+    before = F.concat(F.array("set_id"), F.slice("keys", 1, F.size("keys") - 1)).alias("before")
+    keys = (rows.where("n > 1").select("set_id", "n", F.explode(F.arrays_zip(F.col("keys").alias("key"), before)).alias("chain"))
+            .select("set_id", "n", "chain.*"))
     shared = (keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
               .where("low != high").select("key"))
     # Sizes of linked sets lie in one band or in two that touch: a node stands in its own tile and the next.
-    members = stored(keys.join(shared, "key").select("key", "set_id", "n", F.explode(F.array(band, band + 1)).alias("band"))
+    members = stored(keys.join(shared, "key").select("key", "before", "set_id", "n", F.explode(F.array(band, band + 1)).alias("band"))
                      .distinct(), "near_duplicates")
     about = rows.where("n > 1").select("set_id", "n", "bits", "doc_id").dropDuplicates(["set_id"])
     undecided, links = members.withColumn("root", F.col("set_id")), None
@@ -161,7 +164,7 @@ def _compared(percent: int):
             i, j = np.divmod(np.arange(ends[first], ends[last]) - ends[row], width[row])
             i, j = i + l_at[row], j + r_at[row]
             n, m = l["n"][i], r["n"][j]
-            keep = ((l["root"][i] != r["root"][j]) & (~same[row] | (l["set_id"][i] > r["set_id"][j]))
+            keep = ((l["root"][i] != r["root"][j]) & (l["before"][i] != r["before"][j]) & (~same[row] | (l["set_id"][i] > r["set_id"][j]))
                     & (np.maximum(l["home"][i], r["home"][j]) == band[row])
                     & (np.minimum(n, m) * 100 >= np.maximum(n, m) * percent))
             row, i, j, both = row[keep], i[keep], j[keep], (n + m)[keep]
@@ -178,7 +181,7 @@ def _compared(percent: int):
 def _columns(blocks: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Where each block's members start (and the last end), and the members' columns."""
     sizes, flat = blocks.value_lengths().to_numpy(), blocks.flatten()
-    columns = {name: flat.field(name).to_numpy() for name in ("set_id", "root", "n", "home")}
+    columns = {name: flat.field(name).to_numpy() for name in ("set_id", "root", "n", "home", "before")}
     columns["bits"] = pc.list_flatten(flat.field("bits")).to_numpy().view(np.uint64).reshape(-1, BITMAP_LONGS)
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), columns
 
@@ -188,11 +191,12 @@ def _close_pairs(apart: DataFrame, percent: int) -> DataFrame:
 
     A tile is cut into blocks of about ``BLOCK`` members, and blocks meet blocks,
     so a tile of any size is spread over tasks.
-    A pair is reported in one of the two bands that it may share.
+    A pair is reported in one of the two bands that it may share, and once for each
+    row of neighbouring chains that it shares.
     """
     blocks = (apart.withColumn("block", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("held") / BLOCK)))
               .groupBy("key", "band", "block")
-              .agg(F.collect_list(F.struct("set_id", "root", "n", "home", "bits")).alias("members")))
+              .agg(F.collect_list(F.struct("set_id", "root", "n", "home", "before", "bits")).alias("members")))
     blocks = stored(blocks, "near_duplicates")
     return (blocks.alias("l").join(blocks.alias("r"), ["key", "band"]).where("l.block <= r.block")
             .select(F.inline(_compared(percent)("band", F.expr("l.block = r.block"), "l.members", "r.members"))))
@@ -201,7 +205,7 @@ def _close_pairs(apart: DataFrame, percent: int) -> DataFrame:
 def _undecided(members: DataFrame, root: DataFrame) -> DataFrame:
     """The members of tiles in which more than one component is left, with their components and the tile's count."""
     now = (members.join(root, members.set_id == root.node, "left")
-           .select("key", "band", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
+           .select("key", "before", "band", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
     several = (now.groupBy("key", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
                .where("low != high").select("key", "band", "held"))
     return stored(now.join(several, ["key", "band"]), "near_duplicates")

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from quayside.llm import near_duplicates
+from quayside.llm import components, near_duplicates
 from quayside.llm.near_duplicates import similar_groups
 from quayside.llm.repeats import SPAN, repeated_bytes_cut
 
@@ -122,3 +122,18 @@ def test_a_text_longer_than_a_segment_is_searched_whole(spark, monkeypatch):
         for place, low, high in zip(at + offset, near, far):
             covered |= set(range(place - high, place - low + 1))
     assert covered == set(range(len(data) - SPAN + 1))
+
+
+@pytest.mark.parametrize("at_once", [0, 40, 10_000])
+def test_components_are_the_same_in_one_task_and_in_rounds(spark, monkeypatch, at_once):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", at_once)
+    rng = random.Random(5)
+    links = [(rng.randrange(-60, 60), rng.randrange(-60, 60)) for _ in range(50)] + [(i, i + 1) for i in range(100, 140)] + [(200, 200), (100, 101)]
+    root = {node: node for link in links for node in link if link[0] != link[1]}
+    for _ in root:
+        for a, b in links:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(got) == len(root) and {r.node: r.root for r in got} == root
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
