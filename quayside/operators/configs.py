@@ -32,6 +32,15 @@ def unknown_option_keys(configs: DataFrame) -> DataFrame:
     return keys.groupBy("key").agg(F.count_distinct("stream_id").alias("streams"))
 
 
+def competing_streams(configs: DataFrame) -> DataFrame:
+    """Queues that several valid definitions read: the broker deals each only a share of the messages."""
+    queues = valid_streams(configs).where("source_kind = 'queue'").withColumnRenamed("source_name", "queue")
+    readers = queues.groupBy("broker", "vhost", "queue").agg(
+        F.array_sort(F.collect_set("stream_id")).alias("stream_ids"), F.array_sort(F.collect_set("decoder")).alias("decoders"))
+    return (readers.withColumn("streams", F.size("stream_ids").cast("bigint")).where("streams > 1")
+            .select("broker", "vhost", "queue", "streams", "stream_ids", "decoders"))
+
+
 def idle_configured_streams(configs: DataFrame, messages: DataFrame) -> DataFrame:
     """Valid definitions whose queue (or exchange subscription) has no landed row at all.
 

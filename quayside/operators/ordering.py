@@ -50,3 +50,18 @@ def with_baseline(readings: DataFrame, n: int) -> DataFrame:
     rows = rows.withColumn("own", block).withColumn("block", F.explode(F.when(ahead > block, F.array(block, block + 1)).otherwise(F.array(block))))
     before = Window.partitionBy("device", "block").orderBy("position").rowsBetween(-n, -1)
     return rows.withColumn("baseline", F.avg("reading").over(before)).where("block = own").drop("own", "block", "position")
+
+
+def with_last(rows: DataFrame, value: Column, group: str) -> DataFrame:
+    """``rows`` with ``last``: of the non-NULL structs ``value`` of the group's rows up to the same ``ts``, the greatest.
+
+    ``value`` must start with ``ts``. Rows of one hour are sorted together; one
+    summary row for each hour carries its greatest value to the hours after it.
+    """
+    rows = rows.withColumn("value", value).withColumn("block", hour_start("ts"))
+    earlier = Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(group, "block").agg(F.max("value").alias("newest")).select(group, "block", F.max("newest").over(earlier).alias("carried"))
+    # Rows with equal times see each other.
+    inside = Window.partitionBy(group, "block").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("last", F.max("value").over(inside)).join(blocks, [group, "block"])
+            .withColumn("last", F.coalesce("last", "carried")).drop("value", "block", "carried"))

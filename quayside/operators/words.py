@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.time import MICROS_PER_HOUR
 from quayside.functions.text import split_single_space, split_space_runs, decode_text, words_of
 
 
@@ -74,6 +75,27 @@ def top_words(messages: DataFrame, by: list[str], k: int = 10) -> DataFrame:
             .select(*by, F.col("rank").cast("int"), "word", "n"))
 
 
+def trending_words(messages: DataFrame, by: list[str], k: int = 10, hours: int = 24) -> DataFrame:
+    """The ``k`` words of each group and hour that rose most against the ``hours`` before it.
+
+    A word counts once for each message that holds it. ``score`` compares that
+    number (``n``) with the hourly mean before, both raised by one so that rare
+    words don't lead. A group's first ``hours`` have nothing to compare with and
+    give no rows. Messages with the same ``delivery_id`` must be given once.
+    """
+    hour = F.floor(F.unix_micros("ts") / MICROS_PER_HOUR).alias("hour")
+    first = messages.groupBy(*by).agg(F.min(hour).alias("first"))
+    counts = (messages.select(*by, hour, F.explode(F.array_distinct(words_of("body"))).alias("word"))
+              .groupBy(*by, "hour", "word").agg(F.count("*").alias("n")))
+    # A word has one row an hour by now, however common it is.
+    before = F.sum("n").over(Window.partitionBy(*by, "word").orderBy("hour").rangeBetween(-hours, -1))
+    best = Window.partitionBy(*by, "hour").orderBy(F.desc("score"), "word")
+    return (counts.withColumn("before", F.coalesce(before, F.lit(0))).join(first, by).where(F.col("hour") >= F.col("first") + hours)
+            .withColumn("score", hours * (F.col("n") + 1) / (F.col("before") + hours))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(*by, F.timestamp_micros(F.col("hour") * MICROS_PER_HOUR).alias("hour"), "rank", "word", "n", "before", "score"))
+
+
 def approx_distinct_words(messages: DataFrame, by: list[str], lg_config_k: int = 14) -> DataFrame:
     """Exact word occurrences and an HLL sketch estimate of distinct words per group.
 

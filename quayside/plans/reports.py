@@ -154,6 +154,11 @@ def idle_configured_streams(spark: SparkSession, root: str) -> DataFrame:
     return C.idle_configured_streams(_t(spark, root, "stream_configs"), _t(spark, root, "messages"))
 
 
+def competing_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Queues that two or more valid stream definitions read, with their ids and decoders."""
+    return C.competing_streams(_t(spark, root, "stream_configs"))
+
+
 def receiver_restart_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per stream and UTC day: receiver restarts, connection failures and decode errors."""
     return R.receiver_restart_counts(_t(spark, root, "receiver_log"))

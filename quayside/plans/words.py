@@ -95,6 +95,13 @@ def approx_heavy_words(spark: SparkSession, root: str, share: float = 0.001) ->
     return W.heavy_words(queued, share)
 
 
+def trending_words(spark: SparkSession, root: str, k: int = 10, hours: int = 24) -> DataFrame:
+    """Words that rise on each exchange, hour by hour, against the day before."""
+    place = ["broker", "vhost", "exchange"]
+    seen = deliveries(read_table(spark, root, "messages").where("queue IS NULL"), *place, "ts", "body", queued=False)
+    return W.trending_words(seen, place, k, hours)
+
+
 def routed_word_count_per_queue(spark: SparkSession, root: str) -> DataFrame:
     """Word counts per queue over the copies routed to it at arrival."""
     routed = RT.route_while_bound(read_table(spark, root, "messages"), read_table(spark, root, "bindings"))
