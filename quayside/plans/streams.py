@@ -28,6 +28,7 @@ from quayside.sources.readers import Source, by_host, by_options, by_uri, prefet
 from quayside.sources.tables import read_table, stream_folder, stream_queue, stream_table
 from quayside.streaming import batches as B
 from quayside.streaming.configured import configured_writer, read_configured
+from quayside.streaming.lifecycle import delivery_facts, fact_writer, read_lifecycles
 from quayside.streaming.recovery import pinned_value, run_with_restart, stop_at
 from quayside.streaming.runner import finish, read_batches, run_foreach_batch, run_to_sink, write_batch
 from quayside.streaming.sessions import device_readings, read_sessions, session_writer
@@ -344,6 +345,14 @@ def drop_redeliveries(spark: SparkSession, root: str, folder: str | None = None)
     return _sink_and_read(spark, rows, work).select(*MESSAGE_COLUMNS)
 
 
+def message_lifecycle(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every queued message from first delivery to its fate, from the streams of deliveries and acknowledgements."""
+    work = folder or fresh_work_dir(spark, "message_lifecycle")
+    facts = delivery_facts(_messages_stream(spark, root), stream_table(spark, root, "acks"))
+    finish(run_foreach_batch(facts, fact_writer(f"{work}/facts"), f"{work}/checkpoint"))
+    return read_lifecycles(spark, f"{work}/facts")
+
+
 def dedup_within_watermark(spark: SparkSession, root: str, bound: str = "1 hour") -> DataFrame:
     """Redelivered copies dropped while keeping per-id state only for ``bound`` after first sight.
 

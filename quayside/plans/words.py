@@ -12,7 +12,9 @@ from quayside.operators import routing as RT
 from quayside.operators import words as W
 from quayside.operators.common import deliveries, on_queue
 from quayside.operators.delivery import drop_redeliveries
+from quayside.operators.json_tables import read_values, write_json_tables
 from quayside.plans.targets import TELEMETRY_EXCHANGE, TEXT_QUEUE
+from quayside.session import fresh_work_dir
 from quayside.sources.tables import read_table
 
 QUEUE = ["broker", "vhost", "queue"]
@@ -138,3 +140,8 @@ def payload_schema_profile(spark: SparkSession, root: str) -> DataFrame:
     # The object itself, with an empty pointer, stands once for every body counted.
     whole = F.max(F.when(F.col("field") == "", F.col("bodies"))).over(Window.partitionBy(*place))
     return found.withColumn("share", F.col("bodies") / whole).where("field != ''")
+
+
+def json_exchange_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write a typed table for the JSON messages of every exchange, and return the values of all of them."""
+    return read_values(spark, write_json_tables(read_table(spark, root, "messages"), fresh_work_dir(spark, "json_tables")))
