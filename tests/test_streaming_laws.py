@@ -46,6 +46,12 @@ def test_intake_limits_never_change_the_word_count(spark, sf001):
         assert rows_of_spark(streams.bounded_intake_word_count(spark, sf001, TEXT, **limits)) == base
 
 
+def test_a_queue_without_messages_has_no_words(spark, sf0001):
+    for limit in (100, 0):
+        counts = streams.bounded_intake_word_count(spark, sf0001, (*TEXT[:2], "no such queue"), max_messages=limit)
+        assert counts.columns == ["word", "n"] and counts.count() == 0
+
+
 def test_restart_at_any_batch_equals_an_uninterrupted_run(spark, sf001):
     clean = rows_of_spark(streams.queue_word_count_per_batch(spark, sf001, TEXT))
     for stop in (0, 2):
