@@ -52,6 +52,11 @@ def test_a_queue_without_messages_has_no_words(spark, sf0001):
         assert counts.columns == ["word", "n"] and counts.count() == 0
 
 
+def test_a_stream_without_a_definition_has_no_rows(spark, sf0001):
+    rows = streams.read_typed_by_options(spark, sf0001, stream_id=-1)
+    assert rows.dtypes == [("delivery_id", "bigint"), ("ts", "timestamp"), ("value", "int")] and rows.count() == 0
+
+
 def test_restart_at_any_batch_equals_an_uninterrupted_run(spark, sf001):
     clean = rows_of_spark(streams.queue_word_count_per_batch(spark, sf001, TEXT))
     for stop in (0, 2):
