@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.time import utc_day, utc_instant
 from quayside.operators.common import rebalanced
@@ -17,21 +18,36 @@ from quayside.sources import versions
 
 SIGN = -(1 << 63)  # a copy has the id of the delivery that it repeats, with the other sign bit
 REQUEUED_HEADER = "x-requeued-delivery"
+COPIED = 4_000_000  # ids of repeated deliveries that a merge sends to every task, at most
+PACKED = {"compression": "zstd"}  # of tables that are kept for long
+
+
+def _one_of_each(rows: DataFrame) -> DataFrame:
+    """One row for each delivery.
+
+    Unless too many are repeated, only rows with copies are shuffled. The others
+    keep the order in which they landed, so that files cover narrow ranges of ids.
+    """
+    repeated = rows.groupBy("delivery_id").count().where("count > 1").select("delivery_id")
+    if repeated.limit(COPIED + 1).count() > COPIED:
+        return rows.dropDuplicates(["delivery_id"])
+    copies = rows.join(F.broadcast(repeated), "delivery_id", "left_semi").dropDuplicates(["delivery_id"])
+    return rows.join(F.broadcast(repeated), "delivery_id", "left_anti").unionByName(copies)
 
 
 def merge_landed(spark: SparkSession, root: str, increment: DataFrame) -> None:
     """Add the deliveries of ``increment`` that neither the message table nor the archive has."""
     version, tables = versions.current(spark, root)
-    rows = increment.select(*MESSAGE_COLUMNS).dropDuplicates(["delivery_id"])
+    rows = _one_of_each(increment.select(*MESSAGE_COLUMNS))
     low, high = increment.agg(F.min("delivery_id"), F.max("delivery_id")).head()
     if low is None:
         return
-    for table in ("messages", "archive"):
+    for table in filter(tables.get, ("messages", "archive")):
         # Ids grow with time: the range keeps the scan to files that overlap the increment.
         known = versions.read(spark, root, table, MESSAGES).where(F.col("delivery_id").between(low, high)).select("delivery_id")
         rows = rows.join(known, "delivery_id", "left_anti")
     folder = versions.new_folder(root, "merge")
-    rows.write.parquet(folder)
+    rows.write.options(**PACKED).parquet(folder)
     versions.commit(spark, root, version, tables | {"messages": [*tables.get("messages", []), folder]})
 
 
@@ -44,20 +60,34 @@ def archive_settled(spark: SparkSession, root: str, acks: DataFrame, cutoff) ->
     """Move deliveries settled before ``cutoff`` to the archive, by day of arrival, and rewrite the rest in few files.
 
     A delivery is settled by its first final acknowledgement, a subscription copy
-    on arrival. Both parts are written by one job and change hands in one commit.
+    on arrival. Rows are sorted out into a folder of their own first; from there
+    only those that leave are shuffled, into days, and the rest is packed as it
+    lies. Both parts change hands in one commit.
     """
     version, tables = versions.current(spark, root)
     limit = utc_instant(cutoff)
-    settled = acks.where(_final() & (F.col("acked_at") < limit)).select("delivery_id").distinct().withColumn("settled", F.lit(True))
-    rows = versions.read(spark, root, "messages", MESSAGES).dropDuplicates(["delivery_id"]).join(settled, "delivery_id", "left")
-    gone = F.when(F.col("queue").isNull(), F.col("ts") < limit).otherwise(F.coalesce("settled", F.lit(False)))
-    rows = rows.withColumn("part", F.when(gone, "archive").otherwise("messages")).withColumn("day", F.when(gone, utc_day("ts")))
-    folder = versions.new_folder(root, "archive")
-    rebalanced(rows.select(*MESSAGE_COLUMNS, "part", "day"), "part", "day").write.partitionBy("part", "day").parquet(folder)
-    filled = {r.part for r in spark.read.schema("part string, day date").parquet(folder).select("part").distinct().collect()}
-    if "archive" not in filled and len(tables.get("messages", [])) <= 1:
+    # Acknowledgements grow with the table, so their ids are never sent to every task.
+    settled = (acks.where(_final() & (F.col("acked_at") < limit)).select("delivery_id").distinct()
+               .withColumn("settled", F.lit(True)).hint("merge"))
+    # Merging and requeueing leave one row for each delivery.
+    rows = versions.read(spark, root, "messages", MESSAGES)
+    queued = rows.where("queue IS NOT NULL").join(settled, "delivery_id", "left").withColumn("gone", F.coalesce("settled", F.lit(False)))
+    copies = rows.where("queue IS NULL").withColumn("gone", F.coalesce(F.col("ts") < limit, F.lit(False)))
+    sorted_out, folder = versions.new_folder(root, "sorted"), versions.new_folder(root, "archive")
+    (queued.drop("settled").unionByName(copies).select(*MESSAGE_COLUMNS, "gone")
+     .write.options(**PACKED).partitionBy("gone").parquet(sorted_out))
+    rows = spark.read.schema(T.StructType([*MESSAGES, T.StructField("gone", T.BooleanType())])).parquet(sorted_out)
+    filled = {r.gone for r in rows.select("gone").distinct().collect()}
+    if True not in filled and len(tables.get("messages", [])) <= 1:
         return
-    parts = {part: [f"{folder}/part={part}"] if part in filled else [] for part in ("messages", "archive")}
+    leaving = rebalanced(rows.where("gone").select(*MESSAGE_COLUMNS, utc_day("ts").alias("day")), "day")
+    parts = {"archive": [], "messages": []}
+    if True in filled:
+        parts["archive"] = [f"{folder}/archive"]
+        leaving.write.options(**PACKED).partitionBy("day").parquet(*parts["archive"])
+    if False in filled:
+        parts["messages"] = [f"{folder}/messages"]
+        rows.where("NOT gone").select(*MESSAGE_COLUMNS).write.options(**PACKED).parquet(*parts["messages"])
     versions.commit(spark, root, version, tables | {"messages": parts["messages"], "archive": tables.get("archive", []) + parts["archive"]})
 
 

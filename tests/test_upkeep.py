@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.plans import upkeep
 from quayside.schema import ACKS, MESSAGES
@@ -45,6 +46,20 @@ def test_merging_adds_each_delivery_once(spark, root, monkeypatch):
     assert sorted(r.delivery_id for r in versions.read(spark, root, "messages", MESSAGES).collect()) == [-9, 1, 2, 5]
 
 
+def test_merging_keeps_rows_where_they_landed(spark, root):
+    rows = messages_df(spark, [{"delivery_id": i, "body": f"b{i}"} for i in range(400)]).repartitionByRange(4, "delivery_id")
+    upkeep.merge_landed(spark, root, rows)
+    files = (versions.read(spark, root, "messages", MESSAGES).groupBy(F.input_file_name())
+             .agg(F.min("delivery_id").alias("low"), F.max("delivery_id").alias("high"), F.count("*").alias("n")).collect())
+    assert len(files) == 4 and all(f.high - f.low == f.n - 1 for f in files) and sum(f.n for f in files) == 400
+
+
+def test_merging_many_copies_also_adds_each_delivery_once(spark, root, monkeypatch):
+    monkeypatch.setattr(upkeep, "COPIED", 1)
+    upkeep.merge_landed(spark, root, messages_df(spark, [{"delivery_id": i} for i in (1, 1, 2, 2, 3, 3, 4)]))
+    assert sorted(r.delivery_id for r in versions.read(spark, root, "messages", MESSAGES).collect()) == [1, 2, 3, 4]
+
+
 def test_two_jobs_cannot_commit_the_same_version(spark, root):
     assert versions.commit(spark, root, 0, {"a": []}) == 1
     with pytest.raises(RuntimeError):
