@@ -24,8 +24,9 @@ _NAME_AT = r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;:] )"
 _START_AT = r"(?=\p{Lu}\p{Ll})(?<![\p{L}\x01])"
 # Letters of scripts that put spaces between words; of others, such as Chinese and Thai, each letter is a word.
 _SPACED = r"[\x00-\u0DFF\u0F00-\u0FFF\u10A0-\u177F\u1800-\u2FFF\uA000-\uF8FF\uFB00-\uFFFF&&\p{L}]"
-_WORD = rf"{_SPACED}+|\p{{N}}+(?:[.,]\p{{N}}+)*|%|\p{{L}}"
-_TOKEN = rf"\x02?{_SPACED}+|\x01\p{{L}}+(?: \x01\p{{L}}+)*|{_WORD}"
+# Groups repeat with *+, which never goes back: with a plain * thousands of names in a row overflow the thread's stack.
+_WORD = rf"{_SPACED}+|\p{{N}}+(?:[.,]\p{{N}}+)*+|%|\p{{L}}"
+_TOKEN = rf"\x02?{_SPACED}+|\x01\p{{L}}+(?: \x01\p{{L}}+)*+|{_WORD}"
 
 
 def _tokens(text: Column) -> Column:
