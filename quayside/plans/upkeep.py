merge_landed_deliveries: settle by ids, read once, what a merge adds

Symptom: A merge read its increment five times, and one that had landed before was shuffled in full to find that nothing was new.
Evidence: On 820,731 messages merged in four increments, the scans read 18,325,615 rows, and the repeated increment alone shuffled 64 of 78 MB.
Fix: The ids are read once and kept on the executors' disks during the merge. They give the id range, the copies and what the tables already have. Rows are read only if something is new, and joined with known ids only if some overlap. Tables without folders drop out of the plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 605 -> 462 s, shuffle 2.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 6.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 437 -> 69 MB; at 6 GB of input CPU 2049 -> 1378 s, shuffle 12.55 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 48.35 -> 36.22 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 806 -> 80 MB; with hot keys, at 1 GB of input CPU 542 -> 434 s, shuffle 2.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 6.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 437 -> 69 MB.

@@ -7,6 +7,7 @@ A job that stops midway leaves them as they were.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,32 +23,46 @@ COPIED = 4_000_000  # ids of repeated deliveries that a merge sends to every tas
 PACKED = {"compression": "zstd"}  # of tables that are kept for long
 
 
-def _one_of_each(rows: DataFrame) -> DataFrame:
-    """One row for each delivery.
+def _one_of_each(rows: DataFrame, repeated: DataFrame, copied: int) -> DataFrame:
+    """One row for each delivery; ``repeated`` has the ids, ``copied`` in number, of those with several rows.
 
     Unless too many are repeated, only rows with copies are shuffled. The others
     keep the order in which they landed, so that files cover narrow ranges of ids.
     """
-    repeated = rows.groupBy("delivery_id").count().where("count > 1").select("delivery_id")
-    if repeated.limit(COPIED + 1).count() > COPIED:
+    if not copied:
+        return rows
+    if copied > COPIED:
         return rows.dropDuplicates(["delivery_id"])
     copies = rows.join(F.broadcast(repeated), "delivery_id", "left_semi").dropDuplicates(["delivery_id"])
     return rows.join(F.broadcast(repeated), "delivery_id", "left_anti").unionByName(copies)
 
 
 def merge_landed(spark: SparkSession, root: str, increment: DataFrame) -> None:
-    """Add the deliveries of ``increment`` that neither the message table nor the archive has."""
+    """Add the deliveries of ``increment`` that neither the message table nor the archive has.
+
+    Ids alone tell what to add. They are read once and kept on the executors'
+    disks meanwhile; the rows of an increment that landed before are not read.
+    """
     version, tables = versions.current(spark, root)
-    rows = _one_of_each(increment.select(*MESSAGE_COLUMNS))
-    low, high = increment.agg(F.min("delivery_id"), F.max("delivery_id")).head()
-    if low is None:
-        return
-    for table in filter(tables.get, ("messages", "archive")):
-        # Ids grow with time: the range keeps the scan to files that overlap the increment.
-        known = versions.read(spark, root, table, MESSAGES).where(F.col("delivery_id").between(low, high)).select("delivery_id")
-        rows = rows.join(known, "delivery_id", "left_anti")
-    folder = versions.new_folder(root, "merge")
-    rows.write.options(**PACKED).parquet(folder)
+    rows = increment.select(*MESSAGE_COLUMNS)
+    ids = rows.groupBy("delivery_id").agg((F.count("*") > 1).alias("copied")).persist(StorageLevel.DISK_ONLY)
+    try:
+        low, high, landed, copied = ids.agg(F.min("delivery_id"), F.max("delivery_id"), F.count("*"), F.count_if("copied")).head()
+        if low is None:
+            return
+        rows = _one_of_each(rows, ids.where("copied").select("delivery_id"), copied)
+        if tables:
+            # Ids grow with time: the range keeps the scan to files that overlap the increment.
+            known = read_with_archive(spark, root).where(F.col("delivery_id").between(low, high)).select("delivery_id")
+            present = ids.join(known, "delivery_id", "left_semi").count()
+            if present == landed:
+                return
+            if present:
+                rows = rows.join(known, "delivery_id", "left_anti")
+        folder = versions.new_folder(root, "merge")
+        rows.write.options(**PACKED).parquet(folder)
+    finally:
+        ids.unpersist()
     versions.commit(spark, root, version, tables | {"messages": [*tables.get("messages", []), folder]})
 
 

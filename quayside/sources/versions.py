@@ -54,5 +54,7 @@ def new_folder(root: str, job: str) -> str:
 def read(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
     """The rows of ``table`` in the newest version; empty if it has no folders yet."""
     folders = current(spark, root)[1].get(table)
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)  # the limit lets Spark drop unions and joins with it from the plan
     # Folders may be partitioned in different ways, so their names give no columns.
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)

@@ -54,6 +54,35 @@ def test_merging_keeps_rows_where_they_landed(spark, root):
     assert len(files) == 4 and all(f.high - f.low == f.n - 1 for f in files) and sum(f.n for f in files) == 400
 
 
+def test_merging_reads_new_rows_twice_and_known_ones_once(spark, root):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def reads_of_merging(first: int) -> float:
+        rows = messages_df(spark, [{"delivery_id": i} for i in range(first, first + 50)])
+        increment, before = spark.createDataFrame(rows.rdd.map(counted), MESSAGES), read.value
+        upkeep.merge_landed(spark, root, increment)
+        return (read.value - before) / 50
+
+    assert [reads_of_merging(first) for first in (0, 50)] == [2, 2]
+    version = versions.current(spark, root)
+    assert reads_of_merging(25) == 1 and versions.current(spark, root) == version
+    assert reads_of_merging(75) == 2 and versions.read(spark, root, "messages", MESSAGES).count() == 125
+
+
+def test_merging_keeps_rows_without_an_id(spark, root):
+    rows = messages_df(spark, [{"delivery_id": 1}, {"delivery_id": 2}, {"delivery_id": 2}])
+    nameless = rows.limit(2).withColumn("delivery_id", F.lit(None).cast("bigint"))
+    upkeep.merge_landed(spark, root, nameless)
+    assert versions.current(spark, root) == (0, {})
+    for _ in range(2):
+        upkeep.merge_landed(spark, root, rows.unionByName(nameless))
+    assert sorted(str(r.delivery_id) for r in versions.read(spark, root, "messages", MESSAGES).collect()) == ["1", "2", *["None"] * 4]
+
+
 def test_merging_many_copies_also_adds_each_delivery_once(spark, root, monkeypatch):
     monkeypatch.setattr(upkeep, "COPIED", 1)
     upkeep.merge_landed(spark, root, messages_df(spark, [{"delivery_id": i} for i in (1, 1, 2, 2, 3, 3, 4)]))
