requeue_dead_letters: list the dead messages first, then read only their rows

Symptom: Every run shuffled the whole message table to look up the dead messages, also when there was nothing to put back.
Evidence: On 820,731 messages, each of two runs shuffled 163 MB of whole rows before the few dead ids were known, and another 62 MB to drop repeated rows that change no result.
Fix: The list of republished deliveries is written first. If it is empty the run ends there; else whole rows are read once, within its range of ids, and joined with it. Finding the dead messages takes one shuffle less and carries digests as bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 629 -> 486 s, shuffle 7.16 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2267 -> 1642 s, shuffle 40.69 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 29.57 -> 25.71 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 470 MB; with hot keys, at 1 GB of input CPU 657 -> 504 s, shuffle 7.54 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 4.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -123,9 +123,9 @@ def dead_messages(messages: DataFrame, acks: DataFrame) -> DataFrame:
     refused = F.col("outcome").isin("nack", "reject") & ~F.coalesce("requeue", F.lit(True))
     fates = acks.groupBy("delivery_id").agg(F.bool_or(F.col("outcome") == "ack").alias("acked"), F.bool_or(refused).alias("refused"))
     own = F.when(F.col("message_id").isNull(), F.col("delivery_id")).alias("own")
-    # Bodies are compared by digest: only the digest is shuffled.
+    # Bodies are compared by digest: only the digest is shuffled. A delivery that stands twice changes no group.
     rows = (messages.where(F.col("queue").isNotNull())
-            .select("delivery_id", "broker", "vhost", "queue", "message_id", own, F.sha2("body", 256).alias("body")).distinct())
+            .select("delivery_id", "broker", "vhost", "queue", "message_id", own, F.unhex(F.sha2("body", 256)).alias("body")))
     return (rows.join(fates, "delivery_id", "left").groupBy("broker", "vhost", "queue", "message_id", "own", "body")
             .agg(F.min("delivery_id").alias("delivery_id"), F.bool_or("acked").alias("acked"), F.bool_or("refused").alias("refused"))
             .where("refused AND NOT coalesce(acked, false)").select("delivery_id"))
@@ -135,22 +135,23 @@ def requeue_dead_letters(spark: SparkSession, root: str, acks: DataFrame) -> Non
     """Publish every dead message once more, straight to its queue, and remember it.
 
     The copies and the list of what was republished are committed together, so a
-    second run, also one after a failure, adds nothing.
+    second run, also one after a failure, adds nothing. The list is written first:
+    whole rows are read only if it names any, and only from files that may have them.
     """
     version, tables = versions.current(spark, root)
     landed = read_with_archive(spark, root).where(~_is_copy())
     done = versions.read(spark, root, "requeued", "delivery_id bigint")
-    dead = dead_messages(landed, acks).join(done, "delivery_id", "left_anti")
+    folder, ledger = versions.new_folder(root, "requeue"), versions.new_folder(root, "requeued")
+    dead_messages(landed, acks).join(done, "delivery_id", "left_anti").write.parquet(ledger)
+    dead = spark.read.schema("delivery_id bigint").parquet(ledger)
+    low, high = dead.agg(F.min("delivery_id"), F.max("delivery_id")).head()
+    if low is None:
+        return
     header = F.array(F.struct(F.lit(REQUEUED_HEADER).alias("key"), F.col("delivery_id").cast("string").alias("value")))
-    copies = landed.join(dead, "delivery_id").dropDuplicates(["delivery_id"]).withColumns({
+    copies = landed.where(F.col("delivery_id").between(low, high)).join(dead, "delivery_id").dropDuplicates(["delivery_id"]).withColumns({
         "headers": header, "exchange": F.lit(""), "routing_key": F.col("queue"), "redelivered": F.lit(False),
         "delivery_id": F.col("delivery_id").bitwiseXOR(F.lit(SIGN))})
-    folder, ledger = versions.new_folder(root, "requeue"), versions.new_folder(root, "requeued")
     copies.select(*MESSAGE_COLUMNS).write.parquet(folder)
-    written = spark.read.schema(MESSAGES).parquet(folder)
-    if written.isEmpty():
-        return
-    written.select(F.col("delivery_id").bitwiseXOR(F.lit(SIGN)).alias("delivery_id")).write.parquet(ledger)
     versions.commit(spark, root, version, tables | {"messages": [*tables["messages"], folder], "requeued": [*tables.get("requeued", []), ledger]})
 
 

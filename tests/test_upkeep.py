@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.plans import upkeep
@@ -15,6 +16,7 @@ from quayside.schema import ACKS, MESSAGES
 from quayside.session import fresh_work_dir
 from quayside.sources import versions
 from tests.builders import messages_df
+from tests.test_plans import plan_of, tree_of
 
 DAY = dt.timedelta(days=1)
 START = dt.datetime(2025, 6, 2)
@@ -141,3 +143,25 @@ def test_dead_letters_go_back_once(spark, root, monkeypatch):
     assert sorted((r.dead_delivery_id, r.exchange, r.routing_key, bytes(r.body)) for r in got) == [
         (-8, "", "testQ", b"\xff"), (1, "", "testQ", b"x"), (5, "", "testQ", b"x")]
     assert upkeep.read_with_archive(spark, root).select("delivery_id").distinct().count() == len(rows) + 3
+
+
+def test_a_run_without_new_dead_letters_reads_no_whole_rows(spark, root, monkeypatch):
+    acks = spark.createDataFrame([(1, "c", "reject", False, START)], ACKS)
+    upkeep.merge_landed(spark, root, messages_df(spark, [{"delivery_id": 1}, {"delivery_id": 2}]))
+    upkeep.requeue_dead_letters(spark, root, acks)
+    version = versions.current(spark, root)
+    made, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: made.append(self._df.columns) or write(self, path))
+    upkeep.requeue_dead_letters(spark, root, acks)
+    assert made == [["delivery_id"]] and versions.current(spark, root) == version
+
+
+def test_rows_that_stand_twice_change_no_dead_message(spark):
+    rows = messages_df(spark, [
+        {"delivery_id": 1, "message_id": "a", "body": "x"}, {"delivery_id": 2, "message_id": "a", "body": "x"}, {"delivery_id": 3},
+        {"delivery_id": 4}, {"delivery_id": 5, "queue": None}, {"delivery_id": 6, "message_id": "b", "vhost": None, "body": None}])
+    acks = spark.createDataFrame([(i, "c", "reject", False, START) for i in (2, 3, 5, 6, 6)] + [(3, "c", "ack", None, START)], ACKS)
+    dead = upkeep.dead_messages(rows.unionByName(rows), acks)
+    assert sorted(r.delivery_id for r in dead.collect()) == [1, 6]
+    # Rows and acknowledgements meet by delivery, then messages are grouped.
+    assert sum("Exchange" in line for line in tree_of(plan_of(upkeep.dead_messages(rows, acks)))) == 3
