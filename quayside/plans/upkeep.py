@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside.functions.time import utc_day, utc_instant
 from quayside.operators.common import rebalanced
@@ -21,6 +20,7 @@ SIGN = -(1 << 63)  # a copy has the id of the delivery that it repeats, with the
 REQUEUED_HEADER = "x-requeued-delivery"
 COPIED = 4_000_000  # ids of repeated deliveries that a merge sends to every task, at most
 PACKED = {"compression": "zstd"}  # of tables that are kept for long
+SCATTERED = 2  # files for each task that reads them, from which on what stays is written again, into one a task
 
 
 def _one_of_each(rows: DataFrame, repeated: DataFrame, copied: int) -> DataFrame:
@@ -75,9 +75,10 @@ def archive_settled(spark: SparkSession, root: str, acks: DataFrame, cutoff) ->
     """Move deliveries settled before ``cutoff`` to the archive, by day of arrival, and rewrite the rest in few files.
 
     A delivery is settled by its first final acknowledgement, a subscription copy
-    on arrival. Rows are sorted out into a folder of their own first; from there
-    only those that leave are shuffled, into days, and the rest is packed as it
-    lies. Both parts change hands in one commit.
+    on arrival. Rows are sorted out into a folder of their own first, by tasks that
+    take many small files each. What stays can remain there, unless half as many files
+    could hold it. Only rows that leave are shuffled, into days. Both parts change
+    hands in one commit.
     """
     version, tables = versions.current(spark, root)
     limit = utc_instant(cutoff)
@@ -91,18 +92,21 @@ def archive_settled(spark: SparkSession, root: str, acks: DataFrame, cutoff) ->
     sorted_out, folder = versions.new_folder(root, "sorted"), versions.new_folder(root, "archive")
     (queued.drop("settled").unionByName(copies).select(*MESSAGE_COLUMNS, "gone")
      .write.options(**PACKED).partitionBy("gone").parquet(sorted_out))
-    rows = spark.read.schema(T.StructType([*MESSAGES, T.StructField("gone", T.BooleanType())])).parquet(sorted_out)
-    filled = {r.gone for r in rows.select("gone").distinct().collect()}
-    if True not in filled and len(tables.get("messages", [])) <= 1:
+    left, stayed = f"{sorted_out}/gone=true", f"{sorted_out}/gone=false"
+    leaving, staying = versions.count_files(spark, left), versions.count_files(spark, stayed)
+    if not leaving and len(tables.get("messages", [])) <= 1:
         return
-    leaving = rebalanced(rows.where("gone").select(*MESSAGE_COLUMNS, utc_day("ts").alias("day")), "day")
     parts = {"archive": [], "messages": []}
-    if True in filled:
+    if leaving:
         parts["archive"] = [f"{folder}/archive"]
-        leaving.write.options(**PACKED).partitionBy("day").parquet(*parts["archive"])
-    if False in filled:
-        parts["messages"] = [f"{folder}/messages"]
-        rows.where("NOT gone").select(*MESSAGE_COLUMNS).write.options(**PACKED).parquet(*parts["messages"])
+        rows = spark.read.schema(MESSAGES).parquet(left).withColumn("day", utc_day("ts"))
+        rebalanced(rows, "day").write.options(**PACKED).partitionBy("day").parquet(*parts["archive"])
+    if staying:
+        parts["messages"] = [stayed]
+        rows = spark.read.schema(MESSAGES).parquet(stayed)
+        if staying >= SCATTERED * rows.rdd.getNumPartitions():
+            parts["messages"] = [f"{folder}/messages"]
+            rows.write.options(**PACKED).parquet(*parts["messages"])
     versions.commit(spark, root, version, tables | {"messages": parts["messages"], "archive": tables.get("archive", []) + parts["archive"]})
 
 

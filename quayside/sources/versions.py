@@ -51,6 +51,12 @@ def new_folder(root: str, job: str) -> str:
     return f"{root}/data/{job}-{uuid.uuid4().hex}"
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """Files in ``folder``; 0 if it does not exist."""
+    files, place = _place(spark, folder)
+    return files.getContentSummary(place).getFileCount() if files.exists(place) else 0
+
+
 def read(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
     """The rows of ``table`` in the newest version; empty if it has no folders yet."""
     folders = current(spark, root)[1].get(table)

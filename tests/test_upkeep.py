@@ -125,6 +125,31 @@ def test_settled_deliveries_move_to_the_archive(spark, root, monkeypatch):
     assert {i for i, moved in archived().items() if moved} == want[START + 4 * DAY]
 
 
+def test_what_stays_is_written_once_and_again_only_if_scattered(spark, root, monkeypatch):
+    rows = messages_df(spark, [{"delivery_id": i} for i in range(400)])
+    acks = spark.createDataFrame([(i, "c", "ack", None, START + i % 4 * DAY) for i in range(0, 400, 2)], ACKS)
+    upkeep.merge_landed(spark, root, rows.repartition(40))
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: paths.append(path) or write(self, path))
+    upkeep.archive_settled(spark, root, acks, START + DAY)
+    folders = versions.current(spark, root)[1]
+    assert len(paths) == 2 and folders["archive"] == paths[1:] and versions.count_files(spark, folders["messages"][0]) < 20
+
+    scattering = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "80", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in scattering}
+    try:
+        for key, value in scattering.items():
+            spark.conf.set(key, value)
+        upkeep.archive_settled(spark, root, acks, START + 3 * DAY)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    folders = versions.current(spark, root)[1]
+    assert len(paths) == 5 and folders["messages"] == paths[4:] and versions.count_files(spark, paths[4]) < 20
+    found = upkeep.read_with_archive(spark, root).groupBy("archived").agg(F.count("*"), F.count_distinct("delivery_id")).collect()
+    assert sorted(map(tuple, found)) == [(False, 200, 200), (True, 200, 200)]
+
+
 def test_dead_letters_go_back_once(spark, root, monkeypatch):
     rows = [{"delivery_id": 1, "message_id": "a", "body": "x"}, {"delivery_id": 2, "message_id": "a", "body": "x"},
             {"delivery_id": 3, "message_id": "b", "body": "x"}, {"delivery_id": 4, "message_id": "b", "body": "x"},
